@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 ALL_TABLES = ("ledger_a", "ledger_b", "ledger_c", "customer_accounts", "model_predictions",
@@ -34,6 +35,10 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, pd.Timestamp):
