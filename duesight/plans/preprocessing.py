@@ -59,6 +59,24 @@ def model_table(spark: SparkSession, base_dir: str,
     return money_as_double(hist.select(*MODEL_TABLE_COLUMNS))
 
 
+_PERSISTED: dict = {}
+
+
+def shared_model_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The model table of ``base_dir``, persisted once per session.
+
+    Training, search and scoring jobs each make several passes (scaler fit,
+    weights, fits, predictions); they share one persisted copy instead of
+    re-running the preprocessing lineage for every pass.
+    """
+    key = (id(spark), spark.sparkContext.applicationId, base_dir)
+    table = _PERSISTED.get(key)
+    if table is None:
+        table = model_table(spark, base_dir).persist()
+        _PERSISTED[key] = table
+    return table
+
+
 # Query functions of (spark, base_dir).
 
 def clean_ledger_invoices(spark: SparkSession, base_dir: str) -> DataFrame:
