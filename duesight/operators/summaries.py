@@ -94,3 +94,35 @@ def segment_payment_summary(labelled: DataFrame, accounts: DataFrame) -> DataFra
     return agg.select("Segment", "Country", "PartnerCustomer", "Receivables", "Amount",
                       (F.col("late").cast("double") / F.col("Receivables")).alias("LateShare"),
                       (F.col("late_am").cast("double") / F.col("Receivables")).alias("LateAMShare"))
+
+
+# Aging buckets of open invoices by days overdue on the Monday: (label, low, high).
+AGING_BUCKETS = (("current", None, 0), ("1-30", 1, 30), ("31-60", 31, 60),
+                 ("61-90", 61, 90), ("90+", 91, None))
+
+
+def exposure_aging(invoices: DataFrame) -> DataFrame:
+    """Per customer and Monday, open amounts by days overdue.
+
+    Uses the same weekly explode as ``weekly_open_items``; days overdue are
+    ``Monday - DueDate`` (not yet due counts as current).
+    """
+    first = F.next_day(F.col("DocumentDate"), "Mon")
+    last = F.date_sub(F.col("ClearingDate"), 1)
+    spans = (invoices.where(first <= last)
+             .select("CustomerKey", "DueDate",
+                     F.col("InvoicedAmount").cast(MONEY_SUM).alias("amt"),
+                     F.explode(F.sequence(first, last, F.expr("INTERVAL 7 DAYS"))).alias("WeekStart")))
+    overdue = F.datediff(F.col("WeekStart"), F.col("DueDate"))
+    aggs = []
+    for label, lo, hi in AGING_BUCKETS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (overdue >= lo)
+        if hi is not None:
+            cond = cond & (overdue <= hi)
+        aggs.append(F.coalesce(F.sum(F.when(cond, F.col("amt"))), F.lit(0).cast(MONEY_SUM))
+                    .cast("double").alias(f"Amount_{label.replace('-', '_').replace('+', 'plus')}"))
+    return (spans.groupBy("CustomerKey", "WeekStart")
+            .agg(F.count(F.lit(1)).alias("OpenInvoiceCount"),
+                 F.sum("amt").cast("double").alias("OpenAmount"), *aggs))

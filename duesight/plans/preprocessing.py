@@ -195,3 +195,8 @@ def segment_payment_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_payment_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return summaries.customer_payment_profile(labelled_receivables(spark, base_dir),
                                               read_customer_accounts(spark, base_dir))
+
+
+def exposure_aging(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open amounts per customer and Monday, bucketed by days overdue."""
+    return summaries.exposure_aging(invoices(spark, base_dir))
