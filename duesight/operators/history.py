@@ -16,13 +16,17 @@ zero denominators give 0.
 
 How it runs on Spark:
 
-* H is a trailing window per customer ordered by the day number of ``W``.
-  ``p.DueDate < t.W`` holds exactly when ``p.W < t.W``, so the frame ends one
-  day before ``W``. The frame starts ``31 * months + 7`` days earlier, which
-  covers ``S`` in every case; the collected members are then filtered to
-  ``p.DueDate >= S`` exactly. Consolidation leaves at most one receivable per
-  customer and day, so a frame holds at most one member per day of the
-  lookback however large the ledger grows.
+* H sums are differences of running sums per customer: everything due before
+  ``W`` (``p.DueDate < t.W`` holds exactly when ``p.W < t.W``, a window frame
+  ending one day before ``W``) minus everything due before ``S`` (query rows
+  merged into the customer's ordered rows). Both are linear in the rows.
+* H medians and deviations need the late members themselves: a trailing
+  window ordered by ``W`` collects the late receivables as small integer
+  structs over a frame starting ``31 * months + 7`` days earlier, which covers
+  ``S`` in every case; they are then filtered to ``p.DueDate >= S`` exactly.
+  Consolidation leaves at most one receivable per customer and day, so a
+  frame holds at most one member per day of the lookback however large the
+  ledger grows.
 * O explodes every receivable to the Mondays strictly between its issue and
   clearing dates and equi-joins them to receivables on
   ``(CustomerKey, W)``; the work grows with the open weeks, not with the
@@ -85,63 +89,107 @@ def _stat_columns(late_values: Column, late_am_values: Column, names) -> list[Co
     ]
 
 
+def _running_totals(base: DataFrame, order: Column, frame_end: int | None) -> dict:
+    """Window sums of counts and amounts per category, in the customer's order."""
+    w = Window.partitionBy("CustomerKey").orderBy(order)
+    w = w.rangeBetween(Window.unboundedPreceding, frame_end) if frame_end is not None \
+        else w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cat, cnt = F.col("PaymentCategory"), F.col("InvoiceCount")
+    amt = F.col("InvoiceAmount").cast(MONEY_SUM)
+    zc, za = F.lit(0).cast("bigint"), F.lit(0).cast(MONEY_SUM)
+    return {
+        "c0": F.sum(cnt).over(w), "c1": F.sum(F.when(cat == 1, cnt).otherwise(zc)).over(w),
+        "c2": F.sum(F.when(cat == 2, cnt).otherwise(zc)).over(w),
+        "a0": F.sum(amt).over(w), "a1": F.sum(F.when(cat == 1, amt).otherwise(za)).over(w),
+        "a2": F.sum(F.when(cat == 2, amt).otherwise(za)).over(w),
+    }
+
+
+def _totals_before_start(base: DataFrame) -> DataFrame:
+    """Per receivable, the sums over the customer's receivables due before ``S``.
+
+    Each receivable adds a query row at ``S`` to its customer's receivables; a
+    running sum ordered by day, with query rows before receivables of the same
+    day, gives every query row the sums strictly before ``S``. This is exact for
+    any lookback and linear in the rows, and it is zero whenever the lookback
+    reaches back past the customer's first receivable.
+    """
+    zc, za = F.lit(0).cast("bigint"), F.lit(0).cast(MONEY_SUM)
+    data = base.select("CustomerKey", F.unix_date("DueDate").alias("_d"), F.lit(1).alias("_k"),
+                       F.lit(None).cast("date").alias("t_due"), "PaymentCategory", "InvoiceCount",
+                       F.col("InvoiceAmount").cast(MONEY_SUM).alias("InvoiceAmount"))
+    queries = base.select("CustomerKey", F.col("_s").alias("_d"), F.lit(0).alias("_k"),
+                          F.col("DueDate").alias("t_due"), F.lit(0).alias("PaymentCategory"),
+                          zc.alias("InvoiceCount"), za.alias("InvoiceAmount"))
+    both = data.unionByName(queries)
+    sums = _running_totals(both, F.struct("_d", "_k"), None)
+    return (both.select("CustomerKey", "_k", "t_due", *[v.alias(f"s_{k}") for k, v in sums.items()])
+            .where(F.col("_k") == 0).drop("_k")
+            .withColumnRenamed("t_due", "DueDate"))
+
+
 def paid_history(labelled: DataFrame, lookback_months: int = DEFAULT_LOOKBACK_MONTHS,
                  point_in_time: bool = False) -> DataFrame:
-    """Add the 14 columns over H to each labelled receivable (window form)."""
+    """Add the 14 columns over H to each labelled receivable.
+
+    Counts and amounts are differences of running sums: everything due before
+    ``W`` minus everything due before ``S``. The medians and deviations need the
+    late members themselves; they are collected over a trailing window holding
+    only late receivables, as small integer structs.
+    """
     monday = week_monday(F.col("DueDate"))
-    member = F.struct(
-        F.unix_date("DueDate").alias("due"),
-        F.unix_date("ClearingDate").alias("clear"),
-        F.col("DaysToEndMonth").alias("eom"),
-        F.col("DaysLate").alias("late"),
-        F.col("PaymentCategory").alias("cat"),
-        F.col("InvoiceCount").alias("cnt"),
-        F.col("InvoiceAmount").cast(MONEY_SUM).alias("amt"),
-    )
+    base = (labelled
+            .withColumn("_w", F.unix_date(monday))
+            .withColumn("_s", F.unix_date(lookback_start(monday, lookback_months))))
+    upto_w = _running_totals(base, F.col("_w"), -1)
+    late = F.col("PaymentCategory") > 0
+    if point_in_time:
+        member = F.struct(F.unix_date("DueDate").alias("due"), F.unix_date("ClearingDate").alias("clear"),
+                          F.col("DaysToEndMonth").alias("eom"), F.col("DaysLate").alias("late"),
+                          F.col("PaymentCategory").alias("cat"), F.col("InvoiceCount").alias("cnt"),
+                          F.col("InvoiceAmount").cast(MONEY_SUM).alias("amt"))
+    else:
+        member = F.struct(F.unix_date("DueDate").alias("due"), F.col("DaysLate").alias("late"),
+                          F.col("PaymentCategory").alias("cat"))
     span = 31 * int(lookback_months) + 7
-    frame = (Window.partitionBy("CustomerKey")
-             .orderBy(F.unix_date(monday))
-             .rangeBetween(-span, -1))
-    df = (labelled
-          .withColumn("_w", F.unix_date(monday))
-          .withColumn("_s", F.unix_date(lookback_start(monday, lookback_months)))
-          .withColumn("_h", F.collect_list(member).over(frame)))
+    frame = (Window.partitionBy("CustomerKey").orderBy(F.col("_w")).rangeBetween(-span, -1))
+    df = base.select("*", *[v.alias(f"w_{k}") for k, v in upto_w.items()],
+                     F.collect_list(F.when(late, member)).over(frame).alias("_h"))
     members = F.filter(F.col("_h"), lambda p: p["due"] >= F.col("_s"))
     if point_in_time:
         def known(p):
-            late = F.greatest(F.least(p["clear"], F.col("_w")) - p["due"], F.lit(0))
-            return F.struct(late.alias("late"), _category(late, p["eom"]).alias("cat"),
+            unpaid = p["clear"] > F.col("_w")
+            days = F.when(unpaid, F.greatest(F.col("_w") - p["due"], F.lit(0))).otherwise(p["late"])
+            return F.struct(days.alias("late"), _category(days, p["eom"]).alias("cat"),
+                            p["cat"].alias("true_cat"), unpaid.alias("unpaid"),
                             p["cnt"].alias("cnt"), p["amt"].alias("amt"))
         members = F.transform(members, known)
     df = df.withColumn("_m", members)
-    zero = F.struct(F.lit(0).cast("bigint").alias("c0"), F.lit(0).cast("bigint").alias("c1"),
-                    F.lit(0).cast("bigint").alias("c2"), F.lit(0).cast(MONEY_SUM).alias("a0"),
-                    F.lit(0).cast(MONEY_SUM).alias("a1"), F.lit(0).cast(MONEY_SUM).alias("a2"))
-
-    def add(acc, p):
-        is1, is2 = p["cat"] == 1, p["cat"] == 2
-        none = F.lit(0).cast("bigint")
-        nil = F.lit(0).cast(MONEY_SUM)
-        return F.struct(
-            (acc["c0"] + p["cnt"]).alias("c0"),
-            (acc["c1"] + F.when(is1, p["cnt"]).otherwise(none)).alias("c1"),
-            (acc["c2"] + F.when(is2, p["cnt"]).otherwise(none)).alias("c2"),
-            (acc["a0"] + p["amt"]).cast(MONEY_SUM).alias("a0"),
-            (acc["a1"] + F.when(is1, p["amt"]).otherwise(nil)).cast(MONEY_SUM).alias("a1"),
-            (acc["a2"] + F.when(is2, p["amt"]).otherwise(nil)).cast(MONEY_SUM).alias("a2"),
-        )
-
     df = df.select(
         "*",
-        F.aggregate(F.col("_m"), zero, add).alias("_t"),
         F.transform(F.filter(F.col("_m"), lambda p: p["cat"] == 1), lambda p: p["late"]).alias("_l1"),
         F.transform(F.filter(F.col("_m"), lambda p: p["cat"] == 2), lambda p: p["late"]).alias("_l2"),
     )
-    t = F.col("_t")
+    before = _totals_before_start(base)
+    df = df.join(before, ["CustomerKey", "DueDate"], "left")
+    tot = {k: F.coalesce(F.col(f"w_{k}"), F.lit(0)) - F.coalesce(F.col(f"s_{k}"), F.lit(0))
+           for k in ("c0", "c1", "c2", "a0", "a1", "a2")}
+    if point_in_time:
+        # Members unpaid at W move from their final category to the one known at W.
+        def shift(kind, value, category):
+            def add(acc, p):
+                moved = p["unpaid"]
+                gain = F.when(moved & (p["cat"] == category), p[value]).otherwise(F.lit(0))
+                loss = F.when(moved & (p["true_cat"] == category), p[value]).otherwise(F.lit(0))
+                return (acc + (gain - loss)).cast(kind)
+            return F.aggregate(F.col("_m"), F.lit(0).cast(kind), add)
+        for c in (1, 2):
+            tot[f"c{c}"] = tot[f"c{c}"] + shift("bigint", "cnt", c)
+            tot[f"a{c}"] = (tot[f"a{c}"] + shift(MONEY_SUM, "amt", c)).cast(MONEY_SUM)
     out = df.select(
         *labelled.columns,
         *_stat_columns(F.col("_l1"), F.col("_l2"), PAID_STATS),
-        *_set_columns(t["c0"], t["c1"], t["c2"], t["a0"], t["a1"], t["a2"], PAID_COLUMNS),
+        *_set_columns(tot["c0"], tot["c1"], tot["c2"], tot["a0"], tot["a1"], tot["a2"], PAID_COLUMNS),
     )
     return out
 

@@ -54,8 +54,10 @@ def labelled_receivables(spark: SparkSession, base_dir: str) -> DataFrame:
 def model_table(spark: SparkSession, base_dir: str,
                 lookback_months: int = DEFAULT_LOOKBACK_MONTHS,
                 point_in_time: bool = False) -> DataFrame:
-    """The model table computed in one lazy plan, money as double."""
-    hist = add_history(labelled_receivables(spark, base_dir), lookback_months, point_in_time)
+    """The model table, money as double, from receivables written once to a
+    fresh folder below the shared work folder."""
+    out = work_path(spark, "model_table", fresh=True)
+    hist = add_history(staged_labelled_receivables(spark, base_dir, out), lookback_months, point_in_time)
     return money_as_double(hist.select(*MODEL_TABLE_COLUMNS))
 
 
@@ -110,23 +112,37 @@ def receivable_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return money_as_double(df.select(*RECEIVABLE_COLUMNS, *LABEL_COLUMNS))
 
 
+def staged_labelled_receivables(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Labelled receivables read back from a receivables table written once.
+
+    The history job reads receivables several times (the paid-history window,
+    the running sums and both sides of the open-items join); a written table
+    in the shared folder gives each read a short lineage instead of a fresh
+    parse and consolidation of the raw exports.
+    """
+    rec = resumable_stage(spark, f"{out_dir}/receivables", lambda: receivables(spark, base_dir))
+    return add_labels(rec)
+
+
 def receivable_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Receivables with the 28 history columns; written ordered by due date."""
     out = work_path(spark, "receivable_history_features", fresh=True)
     table = resumable_stage(
-        spark, out,
-        lambda: add_history(labelled_receivables(spark, base_dir))
+        spark, f"{out}/history",
+        lambda: add_history(staged_labelled_receivables(spark, base_dir, out))
         .select(*RECEIVABLE_COLUMNS, *HISTORY_COLUMNS))
     return money_as_double(table)
 
 
 def point_in_time_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    hist = add_history(labelled_receivables(spark, base_dir), point_in_time=True)
+    out = work_path(spark, "point_in_time_history_features", fresh=True)
+    hist = add_history(staged_labelled_receivables(spark, base_dir, out), point_in_time=True)
     return money_as_double(hist.select("CustomerKey", "DueDate", *HISTORY_COLUMNS))
 
 
 def short_lookback_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    hist = add_history(labelled_receivables(spark, base_dir), lookback_months=1)
+    out = work_path(spark, "short_lookback_history_features", fresh=True)
+    hist = add_history(staged_labelled_receivables(spark, base_dir, out), lookback_months=1)
     return money_as_double(hist.select("CustomerKey", "DueDate", *HISTORY_COLUMNS))
 
 
