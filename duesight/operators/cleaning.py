@@ -69,13 +69,17 @@ def tag_lines(raw: DataFrame, invoice_type: str = INVOICE_TYPE,
 
 
 def clean_invoices(raw: DataFrame, invoice_type: str = INVOICE_TYPE,
-                   min_amount: float = MIN_AMOUNT, keep_shard: bool = False) -> DataFrame:
-    """The typed invoice table: one row per surviving ledger line."""
+                   min_amount: float = MIN_AMOUNT, keep_shard: bool = False,
+                   carry: tuple[str, ...] = ()) -> DataFrame:
+    """The typed invoice table: one row per surviving ledger line.
+
+    ``carry`` names further raw columns passed through unchanged.
+    """
     tagged = tag_lines(raw, invoice_type, min_amount).where(F.col("is_final"))
     cols = [F.col(f"p_{name}").alias(name) for name in INVOICE_FIELDS]
     if keep_shard:
         cols = [F.col("Shard")] + cols
-    return tagged.select(*cols)
+    return tagged.select(*cols, *carry)
 
 
 def cleaning_funnel(raw: DataFrame, invoice_type: str = INVOICE_TYPE,

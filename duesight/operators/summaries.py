@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from duesight.functions.stats import safe_ratio
 from duesight.operators.receivables import MONEY_SUM
 
 
@@ -126,3 +127,33 @@ def exposure_aging(invoices: DataFrame) -> DataFrame:
     return (spans.groupBy("CustomerKey", "WeekStart")
             .agg(F.count(F.lit(1)).alias("OpenInvoiceCount"),
                  F.sum("amt").cast("double").alias("OpenAmount"), *aggs))
+
+
+def dunning_effect(lines: DataFrame) -> DataFrame:
+    """Lateness of cleaned invoice lines per dunning level (null: no level recorded).
+
+    Shows whether lines that reached a higher reminder level were paid later.
+    ``DaysLate`` is ``ClearingDate - DueDate`` floored at 0; the median is exact
+    over the late lines of the level. The grouping key has a handful of values,
+    so partial aggregation does nearly all the work before the shuffle; the
+    exact median keeps one count per distinct ``DaysLate`` value, which the
+    ledger's date span bounds.
+    """
+    days = F.greatest(F.datediff(F.col("ClearingDate"), F.col("DueDate")), F.lit(0))
+    late = days > 0
+    amt = F.col("InvoicedAmount").cast(MONEY_SUM)
+    agg = (lines.groupBy("DunningLevel")
+           .agg(F.count(F.lit(1)).alias("Lines"),
+                F.count_if(late).alias("LateLines"),
+                F.avg(days).alias("MeanDaysLate"),
+                F.percentile(F.when(late, days), F.lit(0.5)).alias("MedianDaysLateOfLate"),
+                F.sum(amt).alias("amt"),
+                F.coalesce(F.sum(F.when(late, amt)), F.lit(0).cast(MONEY_SUM)).alias("late_amt")))
+    return agg.select(
+        F.col("DunningLevel").cast("int").alias("DunningLevel"), "Lines", "LateLines",
+        (F.col("LateLines").cast("double") / F.col("Lines")).alias("LateShare"),
+        F.col("MeanDaysLate").cast("double").alias("MeanDaysLate"),
+        F.col("MedianDaysLateOfLate").cast("double").alias("MedianDaysLateOfLate"),
+        F.col("amt").cast("double").alias("Amount"),
+        F.col("late_amt").cast("double").alias("LateAmount"),
+        safe_ratio(F.col("late_amt"), F.col("amt")).alias("LateAmountShare"))

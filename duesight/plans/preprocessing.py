@@ -25,7 +25,7 @@ from duesight.operators.receivables import (
     LABEL_COLUMNS, RECEIVABLE_COLUMNS, add_labels, consolidate, money_as_double,
 )
 from duesight.session import work_path
-from duesight.sources.ledger import LEDGER_SHARDS, read_ledger_dir
+from duesight.sources.ledger import LEDGER_SHARDS, read_ledger_dir, read_shard, table_path
 from duesight.sources.sinks import path_exists, resumable_stage
 from duesight.sources.tables import read_customer_accounts
 
@@ -216,3 +216,10 @@ def customer_payment_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def exposure_aging(spark: SparkSession, base_dir: str) -> DataFrame:
     """Open amounts per customer and Monday, bucketed by days overdue."""
     return summaries.exposure_aging(invoices(spark, base_dir))
+
+
+def dunning_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lateness per dunning level of the cleaned invoice lines of ``ledger_c``,
+    the shard that records reminder levels."""
+    raw = read_shard(spark, table_path(base_dir, "ledger_c"), "ledger_c", extra=("DunningLevel",))
+    return summaries.dunning_effect(cleaning.clean_invoices(raw, carry=("DunningLevel",)))

@@ -20,11 +20,17 @@ def _day(col: str) -> str:
 _RAW_SELECT = ("TransactionType, DocumentKey, CAST(CustomerKey AS VARCHAR) AS CustomerKey, "
                "DocumentDate, DueDate, ClearingDate, InvoicedAmount")
 
-CLEANED_LINES_CTE = f"""
-raw AS (
+_ALL_SHARDS = f"""
   SELECT 'ledger_a' AS Shard, {_RAW_SELECT} FROM ledger_a
   UNION ALL SELECT 'ledger_b' AS Shard, {_RAW_SELECT} FROM ledger_b
-  UNION ALL SELECT 'ledger_c' AS Shard, {_RAW_SELECT} FROM ledger_c
+  UNION ALL SELECT 'ledger_c' AS Shard, {_RAW_SELECT} FROM ledger_c"""
+
+
+def _cleaned_lines_cte(raw: str, carry: str = "") -> str:
+    """CTEs ending in ``invoices``, the cleaned lines of the ``raw`` rows;
+    ``carry`` lists further raw columns passed through (with a leading comma)."""
+    return f"""
+raw AS ({raw}
 ),
 parsed AS (
   SELECT *,
@@ -55,10 +61,13 @@ final AS (
 ),
 invoices AS (
   SELECT Shard, p_key AS DocumentKey, p_cust AS CustomerKey, p_doc AS DocumentDate,
-         p_due AS DueDate, p_clr AS ClearingDate, p_amt AS InvoicedAmount
+         p_due AS DueDate, p_clr AS ClearingDate, p_amt AS InvoicedAmount{carry}
   FROM final WHERE is_final
 )"""
 
+
+CLEANED_LINES_CTE = _cleaned_lines_cte(_ALL_SHARDS)
+
 RECEIVABLES_CTE = CLEANED_LINES_CTE + """,
 rec AS (
   SELECT CustomerKey, DueDate, min(DocumentDate) AS DocumentDate, max(ClearingDate) AS ClearingDate,
@@ -294,3 +303,22 @@ SELECT CAST(p.CustomerKey AS BIGINT) AS CustomerKey, CAST(Receivables AS BIGINT)
   CAST(Late + LateAM AS DOUBLE) / Receivables AS LateShare,
   CAST(MedianDaysLate AS DOUBLE) AS MedianDaysLate, FirstDue, LastDue, a.Segment, a.PartnerCustomer
 FROM prof p LEFT JOIN customer_accounts a ON a.CustomerKey = p.CustomerKey"""
+
+DUNNING_EFFECT_SQL = "WITH " + _cleaned_lines_cte(
+    f"SELECT 'ledger_c' AS Shard, {_RAW_SELECT}, DunningLevel FROM ledger_c", ", DunningLevel") + """,
+lines AS (
+  SELECT DunningLevel, InvoicedAmount,
+         greatest(date_diff('day', DueDate, ClearingDate), 0) AS days
+  FROM invoices
+)
+SELECT CAST(DunningLevel AS INTEGER) AS DunningLevel, count(*) AS Lines,
+       count(*) FILTER (WHERE days > 0) AS LateLines,
+       CAST(count(*) FILTER (WHERE days > 0) AS DOUBLE) / count(*) AS LateShare,
+       avg(days) AS MeanDaysLate,
+       quantile_cont(days, 0.5) FILTER (WHERE days > 0) AS MedianDaysLateOfLate,
+       CAST(sum(InvoicedAmount) AS DOUBLE) AS Amount,
+       CAST(coalesce(sum(InvoicedAmount) FILTER (WHERE days > 0), 0) AS DOUBLE) AS LateAmount,
+       coalesce(CAST(sum(InvoicedAmount) FILTER (WHERE days > 0) AS DOUBLE)
+                / nullif(CAST(sum(InvoicedAmount) AS DOUBLE), 0), 0) AS LateAmountShare
+FROM lines GROUP BY DunningLevel
+"""

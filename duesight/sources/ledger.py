@@ -31,8 +31,12 @@ def shard_paths(base_dir: str, names: Sequence[str] = LEDGER_SHARDS) -> dict[str
     return {name: table_path(base_dir, name) for name in names}
 
 
-def select_raw(df: DataFrame, shard: str) -> DataFrame:
-    """Pick the raw columns by name as text; a missing column becomes null."""
+def select_raw(df: DataFrame, shard: str, extra: Sequence[str] = ()) -> DataFrame:
+    """Pick the raw columns by name as text; a missing column becomes null.
+
+    ``extra`` names shard-specific columns (such as ``DunningLevel``) that are
+    carried with their own type; a shard without one yields null.
+    """
     present = set(df.columns)
     cols = [F.lit(shard).alias("Shard")]
     for name in RAW_COLUMNS:
@@ -40,16 +44,19 @@ def select_raw(df: DataFrame, shard: str) -> DataFrame:
             cols.append(F.col(name).cast("string").alias(name))
         else:
             cols.append(F.lit(None).cast("string").alias(name))
+    for name in extra:
+        cols.append(F.col(name) if name in present else F.lit(None).alias(name))
     return df.select(*cols)
 
 
-def read_shard(spark: SparkSession, path: str, shard: str, fmt: str = "parquet") -> DataFrame:
+def read_shard(spark: SparkSession, path: str, shard: str, fmt: str = "parquet",
+               extra: Sequence[str] = ()) -> DataFrame:
     """Read one export. CSV is read with its header and every field as text."""
     if fmt == "csv":
         df = spark.read.option("header", True).option("inferSchema", False).csv(path)
     else:
         df = spark.read.format(fmt).load(path)
-    return select_raw(df, shard)
+    return select_raw(df, shard, extra)
 
 
 def union_shards(frames: Sequence[DataFrame]) -> DataFrame:
