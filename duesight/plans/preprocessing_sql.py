@@ -271,6 +271,25 @@ SELECT CAST(CustomerKey AS BIGINT) AS CustomerKey, CAST(M AS DATE) AS WeekStart,
   CAST(coalesce(sum(InvoicedAmount) FILTER (WHERE DueDate < CAST(M AS DATE)), 0) AS DOUBLE) AS OverdueAmount
 FROM spans GROUP BY CustomerKey, M"""
 
+EXPOSURE_AGING_SQL = "WITH " + CLEANED_LINES_CTE + """,
+spans AS (
+  SELECT CustomerKey, InvoicedAmount, CAST(M AS DATE) AS WeekStart,
+         date_diff('day', DueDate, CAST(M AS DATE)) AS overdue
+  FROM (SELECT *, unnest(generate_series(
+                    CAST(DocumentDate + CAST(8 - isodow(DocumentDate) AS INTEGER) AS TIMESTAMP),
+                    CAST(ClearingDate - 1 AS TIMESTAMP), INTERVAL 7 DAY)) AS M
+        FROM invoices
+        WHERE DocumentDate + CAST(8 - isodow(DocumentDate) AS INTEGER) <= ClearingDate - 1)
+)
+SELECT CAST(CustomerKey AS BIGINT) AS CustomerKey, WeekStart,
+  CAST(count(*) AS BIGINT) AS OpenInvoiceCount, CAST(sum(InvoicedAmount) AS DOUBLE) AS OpenAmount,
+  CAST(coalesce(sum(InvoicedAmount) FILTER (WHERE overdue <= 0), 0) AS DOUBLE) AS Amount_current,
+  CAST(coalesce(sum(InvoicedAmount) FILTER (WHERE overdue BETWEEN 1 AND 30), 0) AS DOUBLE) AS Amount_1_30,
+  CAST(coalesce(sum(InvoicedAmount) FILTER (WHERE overdue BETWEEN 31 AND 60), 0) AS DOUBLE) AS Amount_31_60,
+  CAST(coalesce(sum(InvoicedAmount) FILTER (WHERE overdue BETWEEN 61 AND 90), 0) AS DOUBLE) AS Amount_61_90,
+  CAST(coalesce(sum(InvoicedAmount) FILTER (WHERE overdue >= 91), 0) AS DOUBLE) AS Amount_90plus
+FROM spans GROUP BY CustomerKey, WeekStart"""
+
 MONTHLY_PAYMENT_CATEGORY_SUMMARY_SQL = "WITH " + RECEIVABLES_CTE + """
 SELECT CAST(date_trunc('month', DueDate) AS DATE) AS DueMonth, CAST(PaymentCategory AS INT) AS PaymentCategory,
   CAST(count(*) AS BIGINT) AS Receivables, CAST(sum(InvoiceCount) AS BIGINT) AS Invoices,
