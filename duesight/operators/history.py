@@ -16,10 +16,17 @@ zero denominators give 0.
 
 How it runs on Spark:
 
+* Receivables are hash-partitioned by customer once; every window below and
+  the step that merges their results reuse that partitioning, so paid history
+  costs one shuffle of the receivables.
 * H sums are differences of running sums per customer: everything due before
   ``W`` (``p.DueDate < t.W`` holds exactly when ``p.W < t.W``, a window frame
   ending one day before ``W``) minus everything due before ``S`` (query rows
-  merged into the customer's ordered rows). Both are linear in the rows.
+  merged into the customer's ordered rows). Both are linear in the rows. The
+  query rows' sums return to their receivables through a window over
+  ``(CustomerKey, DueDate)`` on the union of both row kinds, which the
+  customer partitioning already satisfies, instead of a join that would
+  shuffle both sides again.
 * H medians and deviations need the late members themselves: a trailing
   window ordered by ``W`` collects the late receivables as small integer
   structs over a frame starting ``31 * months + 7`` days earlier, which covers
@@ -124,7 +131,7 @@ def _totals_before_start(base: DataFrame) -> DataFrame:
     both = data.unionByName(queries)
     sums = _running_totals(both, F.struct("_d", "_k"), None)
     return (both.select("CustomerKey", "_k", "t_due", *[v.alias(f"s_{k}") for k, v in sums.items()])
-            .where(F.col("_k") == 0).drop("_k")
+            .where(F.col("_k") == 0)
             .withColumnRenamed("t_due", "DueDate"))
 
 
@@ -140,7 +147,8 @@ def paid_history(labelled: DataFrame, lookback_months: int = DEFAULT_LOOKBACK_MO
     monday = week_monday(F.col("DueDate"))
     base = (labelled
             .withColumn("_w", F.unix_date(monday))
-            .withColumn("_s", F.unix_date(lookback_start(monday, lookback_months))))
+            .withColumn("_s", F.unix_date(lookback_start(monday, lookback_months)))
+            .repartition("CustomerKey"))
     upto_w = _running_totals(base, F.col("_w"), -1)
     late = F.col("PaymentCategory") > 0
     if point_in_time:
@@ -170,8 +178,14 @@ def paid_history(labelled: DataFrame, lookback_months: int = DEFAULT_LOOKBACK_MO
         F.transform(F.filter(F.col("_m"), lambda p: p["cat"] == 1), lambda p: p["late"]).alias("_l1"),
         F.transform(F.filter(F.col("_m"), lambda p: p["cat"] == 2), lambda p: p["late"]).alias("_l2"),
     )
+    # Each receivable meets the query row of its own (CustomerKey, DueDate).
     before = _totals_before_start(base)
-    df = df.join(before, ["CustomerKey", "DueDate"], "left")
+    sums = [f"s_{k}" for k in ("c0", "c1", "c2", "a0", "a1", "a2")]
+    merged = df.withColumn("_k", F.lit(1)).unionByName(before, allowMissingColumns=True)
+    own = Window.partitionBy("CustomerKey", "DueDate")
+    df = (merged.select(*[c for c in merged.columns if c not in sums],
+                        *[F.max(F.when(F.col("_k") == 0, F.col(c))).over(own).alias(c) for c in sums])
+          .where(F.col("_k") == 1))
     tot = {k: F.coalesce(F.col(f"w_{k}"), F.lit(0)) - F.coalesce(F.col(f"s_{k}"), F.lit(0))
            for k in ("c0", "c1", "c2", "a0", "a1", "a2")}
     if point_in_time:

@@ -1,7 +1,8 @@
 """The preprocessing job: raw ledger shards to the 46-column model table.
 
-Stages, each written as a table ordered by due date so a rerun resumes from
-the last finished one and later stages read a short lineage:
+Stages, each written as a table so a rerun resumes from the last finished one
+and later stages read a short lineage; all but the invoice stage, which the
+next stage re-shuffles by customer, are written ordered by due date:
 
 0. invoices   - cleaned, typed invoice lines (plus the funnel and quarantine);
 1. receivables - one row per customer and due date;
@@ -159,7 +160,8 @@ def run_ledger_cleaning(spark: SparkSession, base_dir: str, out_dir: str) -> Dat
     raw = raw_ledger(spark, base_dir)
     cleaning.quarantined_lines(raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     cleaning.cleaning_funnel(raw).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/funnel")
-    return resumable_stage(spark, f"{out_dir}/invoices", lambda: cleaning.clean_invoices(raw))
+    return resumable_stage(spark, f"{out_dir}/invoices", lambda: cleaning.clean_invoices(raw),
+                           order_by=())
 
 
 def run_preprocessing(spark: SparkSession, base_dir: str, out_dir: str,
@@ -171,7 +173,9 @@ def run_preprocessing(spark: SparkSession, base_dir: str, out_dir: str,
     """
     raw = raw_ledger(spark, base_dir)
     funnel_path = f"{out_dir}/funnel"
-    inv = resumable_stage(spark, f"{out_dir}/invoices", lambda: cleaning.clean_invoices(raw))
+    # Consolidation re-shuffles the invoices by customer, so they are not sorted globally.
+    inv = resumable_stage(spark, f"{out_dir}/invoices", lambda: cleaning.clean_invoices(raw),
+                          order_by=())
     if not _done(spark, funnel_path):
         cleaning.cleaning_funnel(raw).coalesce(1).write.mode("overwrite").parquet(funnel_path)
     rec = resumable_stage(spark, f"{out_dir}/receivables", lambda: consolidate(inv))

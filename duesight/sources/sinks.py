@@ -17,12 +17,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def write_stage_table(df: DataFrame, path: str, order_by: Sequence[str] = ("DueDate", "CustomerKey"),
                       fmt: str = "parquet") -> None:
-    """Write a stage table globally ordered by due date.
+    """Write a stage table globally ordered by ``order_by`` (by default due date).
 
     The sort is a range-partitioned exchange, so the output files are ordered
-    one after another and the write stays parallel.
+    one after another and the write stays parallel. With an empty ``order_by``
+    the table is written as its partitions stand, each sorted by due date so
+    Parquet row-group statistics still prune date filters; this is for stages
+    the next step re-shuffles anyway.
     """
-    writer = df.orderBy(*order_by).write.mode("overwrite")
+    ordered = df.orderBy(*order_by) if order_by else df.sortWithinPartitions("DueDate")
+    writer = ordered.write.mode("overwrite")
     if fmt == "csv":
         writer.option("header", True).csv(path)
     else:
