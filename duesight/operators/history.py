@@ -173,11 +173,25 @@ def paid_history(labelled: DataFrame, lookback_months: int = DEFAULT_LOOKBACK_MO
                             p["cnt"].alias("cnt"), p["amt"].alias("amt"))
         members = F.transform(members, known)
     df = df.withColumn("_m", members)
-    df = df.select(
-        "*",
-        F.transform(F.filter(F.col("_m"), lambda p: p["cat"] == 1), lambda p: p["late"]).alias("_l1"),
-        F.transform(F.filter(F.col("_m"), lambda p: p["cat"] == 2), lambda p: p["late"]).alias("_l2"),
-    )
+    # Reduce the member arrays to scalars before merging, so the merge moves
+    # and sorts fixed-width rows only.
+    scalars = _stat_columns(
+        F.transform(F.filter(F.col("_m"), lambda p: p["cat"] == 1), lambda p: p["late"]),
+        F.transform(F.filter(F.col("_m"), lambda p: p["cat"] == 2), lambda p: p["late"]),
+        PAID_STATS)
+    if point_in_time:
+        # Members unpaid at W move from their final category to the one known at W.
+        def shift(kind, value, category):
+            def add(acc, p):
+                moved = p["unpaid"]
+                gain = F.when(moved & (p["cat"] == category), p[value]).otherwise(F.lit(0))
+                loss = F.when(moved & (p["true_cat"] == category), p[value]).otherwise(F.lit(0))
+                return (acc + (gain - loss)).cast(kind)
+            return F.aggregate(F.col("_m"), F.lit(0).cast(kind), add)
+        for c in (1, 2):
+            scalars += [shift("bigint", "cnt", c).alias(f"m_c{c}"),
+                        shift(MONEY_SUM, "amt", c).alias(f"m_a{c}")]
+    df = df.select(*labelled.columns, *[f"w_{k}" for k in upto_w], *scalars)
     # Each receivable meets the query row of its own (CustomerKey, DueDate).
     before = _totals_before_start(base)
     sums = [f"s_{k}" for k in ("c0", "c1", "c2", "a0", "a1", "a2")]
@@ -189,20 +203,12 @@ def paid_history(labelled: DataFrame, lookback_months: int = DEFAULT_LOOKBACK_MO
     tot = {k: F.coalesce(F.col(f"w_{k}"), F.lit(0)) - F.coalesce(F.col(f"s_{k}"), F.lit(0))
            for k in ("c0", "c1", "c2", "a0", "a1", "a2")}
     if point_in_time:
-        # Members unpaid at W move from their final category to the one known at W.
-        def shift(kind, value, category):
-            def add(acc, p):
-                moved = p["unpaid"]
-                gain = F.when(moved & (p["cat"] == category), p[value]).otherwise(F.lit(0))
-                loss = F.when(moved & (p["true_cat"] == category), p[value]).otherwise(F.lit(0))
-                return (acc + (gain - loss)).cast(kind)
-            return F.aggregate(F.col("_m"), F.lit(0).cast(kind), add)
         for c in (1, 2):
-            tot[f"c{c}"] = tot[f"c{c}"] + shift("bigint", "cnt", c)
-            tot[f"a{c}"] = (tot[f"a{c}"] + shift(MONEY_SUM, "amt", c)).cast(MONEY_SUM)
+            tot[f"c{c}"] = tot[f"c{c}"] + F.col(f"m_c{c}")
+            tot[f"a{c}"] = (tot[f"a{c}"] + F.col(f"m_a{c}")).cast(MONEY_SUM)
     out = df.select(
         *labelled.columns,
-        *_stat_columns(F.col("_l1"), F.col("_l2"), PAID_STATS),
+        *PAID_STATS,
         *_set_columns(tot["c0"], tot["c1"], tot["c2"], tot["a0"], tot["a1"], tot["a2"], PAID_COLUMNS),
     )
     return out
