@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duesight.llm import bpe, secret_scan, sharding, simhash, toxicity
+from duesight.llm import bpe, secret_scan, sharding, simhash, substrings, toxicity
 from duesight.session import work_path
 
 
@@ -63,3 +63,9 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityChain
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     return toxicity.fit_toxicity_chain(_documents(spark, data_dir), labels.withColumn("low_quality", 1 - F.col("quality")),
                                        ("low_quality", "toxic"))
+
+
+def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document, and how many went as parts of repeated passages."""
+    kept = substrings.remove_repeated_passages(_documents(spark, data_dir), 35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
