@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duesight.llm import bpe, secret_scan, sharding, simhash, substrings, toxicity
+from duesight.llm import bpe, secret_scan, sharding, simhash, substrings, token_files, toxicity
 from duesight.session import work_path
 
 
@@ -69,3 +69,10 @@ def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each document, and how many went as parts of repeated passages."""
     kept = substrings.remove_repeated_passages(_documents(spark, data_dir), 35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place and checksum in the token files, as read back."""
+    folder = work_path(spark, "corpus", "token_files", fresh=True)
+    token_files.write_token_files(_documents(spark, data_dir), _vocabulary(), folder, end_id=0)
+    return token_files.read_token_files(spark, folder)
