@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duesight.llm import bpe, secret_scan, sharding, simhash, substrings, token_files, toxicity
+from duesight.llm import bpe, language, secret_scan, sharding, simhash, substrings, token_files, toxicity
 from duesight.session import work_path
 
 
@@ -76,3 +76,12 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_path(spark, "corpus", "token_files", fresh=True)
     token_files.write_token_files(_documents(spark, data_dir), _vocabulary(), folder, end_id=0)
     return token_files.read_token_files(spark, folder)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, with a fifth of the documents held out of training."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    docs = _documents(spark, data_dir)
+    model = language.train_language_model(docs.where(~held_out))
+    found = language.identify_languages(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
