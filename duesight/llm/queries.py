@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duesight.llm import bpe, language, secret_scan, sharding, simhash, substrings, token_files, toxicity
+from duesight.llm import bpe, decontamination, language, secret_scan, sharding, simhash, substrings, token_files, toxicity
 from duesight.session import work_path
 
 
@@ -85,3 +85,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.train_language_model(docs.where(~held_out))
     found = language.identify_languages(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, exactly or reworded."""
+    return decontamination.contaminated_documents(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
