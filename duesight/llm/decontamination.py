@@ -176,18 +176,8 @@ def _candidates(words: Words, index: LatentIndex) -> Iterator[tuple[int, int, in
         yield int(owner[passage]), int(number[passage]) * STEP, int(item)
 
 
-def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Pairs of documents and the benchmark items that they contain.
-
-    ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
-    ``text``; other columns are ignored. Returns ``doc_id``, ``item_id`` and
-    ``share``, the largest part of the item's words found in order in one place.
-    Items without a letter and null texts match nothing. Repeated items and rows
-    give repeated pairs.
-    """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, item_id bigint, share double"
-    found = docs.sparkSession.createDataFrame([], schema)
+def _indexes(docs: DataFrame, benchmark: DataFrame) -> Iterator[LatentIndex]:
+    """The benchmark as latent indexes of about ``ITEMS_TOGETHER`` items each."""
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where(F.col("text").rlike("\\p{L}"))
     blocks = -(-items.count() // ITEMS_TOGETHER)
     weights = feature_weights(docs) if blocks else None
@@ -198,34 +188,64 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             basis = latent_basis(own, weights)
             batch = pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows]), pa.array([r[1] for r in rows])], ["item_id", "text"])
             latent = np.concatenate([_weighed_items(batch.slice(k, 256), weights) @ basis for k in range(0, len(rows), 256)])
-            index = LatentIndex(weights, basis, latent, [r[0] for r in rows], [_item_words(r[1]) for r in rows])
-            found = found.unionByName(_search(docs, index, schema))
+            yield LatentIndex(weights, basis, latent, [r[0] for r in rows], [_item_words(r[1]) for r in rows])
+
+
+def _matches(texts: pa.Array, index: LatentIndex) -> dict[tuple[int, int], float]:
+    """The largest share found of each item, by text number and item number."""
+    words = find_words(texts, LETTERS)
+    data, best = None, {}
+    for text, first, item in _candidates(words, index):
+        if best.get((text, item)) == 1:
+            continue
+        data = data or words.data.tobytes()
+        wanted, begin = index.words[item], int(words.first[text])
+        a = max(begin, begin + first - len(wanted))
+        b = min(int(words.first[text + 1]), begin + first + 2 * STEP + len(wanted))
+        near = [data[x:y].lower() for x, y in zip(words.start[a:b].tolist(), words.end[a:b].tolist())]
+        if share := is_contained(wanted, near):
+            best[text, item] = max(best.get((text, item), 0), share)
+    return best
+
+
+def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Pairs of documents and the benchmark items that they contain.
+
+    ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
+    ``text``; other columns are ignored. Returns ``doc_id``, ``item_id`` and
+    ``share``, the largest part of the item's words found in order in one place.
+    Items without a letter and null texts match nothing. Repeated items and rows
+    give repeated pairs.
+    """
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id bigint, share double"
+    found = docs.sparkSession.createDataFrame([], schema)
+    for index in _indexes(docs, benchmark):
+        shared = docs.sparkSession.sparkContext.broadcast(index)
+
+        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part, texts in text_slices(batch, limit=_SLICE):
+                    if best := _matches(texts, shared.value):
+                        yield pa.RecordBatch.from_arrays([
+                            part.column(0).take(pa.array([t for t, _ in best])), pa.array([shared.value.ids[i] for _, i in best], pa.int64()),
+                            pa.array(list(best.values()), pa.float64())], ["doc_id", "item_id", "share"])
+
+        found = found.unionByName(docs.select("doc_id", "text").mapInArrow(run, schema))
     return found
 
 
-def _search(docs: DataFrame, index: LatentIndex, schema: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that contain no benchmark item, with all their columns."""
+    kept = docs
+    for index in _indexes(docs, benchmark):
+        shared = docs.sparkSession.sparkContext.broadcast(index)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
-        for batch in batches:
-            for part, texts in text_slices(batch, limit=_SLICE):
-                words = find_words(texts, LETTERS)
-                data, best = None, {}
-                for text, first, item in _candidates(words, index):
-                    if best.get((text, item), 0) == 1:
-                        continue
-                    data = data or words.data.tobytes()
-                    wanted = index.words[item]
-                    begin = int(words.first[text])
-                    a = max(begin, begin + first - len(wanted))
-                    b = min(int(words.first[text + 1]), begin + first + 2 * STEP + len(wanted))
-                    near = [data[x:y].lower() for x, y in zip(words.start[a:b].tolist(), words.end[a:b].tolist())]
-                    if share := is_contained(wanted, near):
-                        best[text, item] = max(best.get((text, item), 0), share)
-                if best:
-                    yield pa.RecordBatch.from_arrays([
-                        part.column(0).take(pa.array([t for t, _ in best])), pa.array([index.ids[i] for _, i in best], pa.int64()),
-                        pa.array(list(best.values()), pa.float64())], ["doc_id", "item_id", "share"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part, texts in text_slices(batch, limit=_SLICE):
+                    clean = np.ones(len(texts), bool)
+                    clean[[t for t, _ in _matches(texts, shared.value)]] = False
+                    yield part.filter(pa.array(clean))
+
+        kept = kept.mapInArrow(run, docs.schema)
+    return kept

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duesight.llm import bpe, decontamination, language, secret_scan, sharding, simhash, substrings, token_files, toxicity
+from duesight.llm import bpe, decontamination, fingerprints, language, secret_scan, sharding, simhash, substrings, token_files, toxicity
 from duesight.session import work_path
 
 
@@ -15,13 +15,13 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def _vocabulary() -> str:
+def vocabulary() -> str:
     return bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of each document's ids and decoded text."""
-    return bpe.encode_texts(_documents(spark, data_dir), _vocabulary(), ids=False)
+    return bpe.encode_texts(_documents(spark, data_dir), vocabulary(), ids=False)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,14 +54,14 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's category probabilities and whether it counts as toxic."""
     docs = _documents(spark, data_dir)
-    scores = toxicity.score_toxicity(docs, toxicity_model(spark, data_dir))
+    scores = toxicity.score_toxicity(docs, toxicity_model(spark, data_dir, docs))
     return scores.withColumn("toxic", F.col("toxic_probability") >= 0.5)
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityChain:
-    """The chain that the folder's labels train: first low quality, then toxic."""
+def toxicity_model(spark: SparkSession, data_dir: str, docs: DataFrame) -> toxicity.ToxicityChain:
+    """The chain that the folder's labels of ``docs`` train: first low quality, then toxic."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return toxicity.fit_toxicity_chain(_documents(spark, data_dir), labels.withColumn("low_quality", 1 - F.col("quality")),
+    return toxicity.fit_toxicity_chain(docs, labels.withColumn("low_quality", 1 - F.col("quality")),
                                        ("low_quality", "toxic"))
 
 
@@ -74,7 +74,7 @@ def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place and checksum in the token files, as read back."""
     folder = work_path(spark, "corpus", "token_files", fresh=True)
-    token_files.write_token_files(_documents(spark, data_dir), _vocabulary(), folder, end_id=0)
+    token_files.write_token_files(_documents(spark, data_dir), vocabulary(), folder, end_id=0)
     return token_files.read_token_files(spark, folder)
 
 
@@ -90,3 +90,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, exactly or reworded."""
     return decontamination.contaminated_documents(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of each document and of an edited version, with their likeness."""
+    return fingerprints.compare_with_edits(_documents(spark, data_dir))
