@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duesight.llm.word_arrays import LETTERS, Words, find_words, text_slices
+from duesight.llm.word_arrays import LETTERS_AND_DIGITS, Words, find_words, text_slices
 
 FEATURE_BITS = 14
 #: Passages have two steps of this many words and start at every step.
@@ -39,7 +39,8 @@ class LatentIndex:
     """One block of benchmark items in the latent space."""
 
     weights: np.ndarray     # inverse document frequency of each feature
-    basis: np.ndarray       # features x dimensions
+    basis: np.ndarray       # features x dimensions, times the weights; only the items' features
+    row: np.ndarray         # each feature's row in ``basis``, or -1
     items: np.ndarray       # items x dimensions, of length 1 in the full space
     ids: list[int]
     words: list[list[bytes]]
@@ -50,7 +51,7 @@ def _features(words: Words) -> np.ndarray:
 
 
 def _item_words(text: str) -> list[bytes]:
-    words = find_words(pa.array([text]), LETTERS)
+    words = find_words(pa.array([text]), LETTERS_AND_DIGITS)
     data = words.data.tobytes()
     return [data[a:b].lower() for a, b in zip(words.start.tolist(), words.end.tolist())]
 
@@ -63,7 +64,7 @@ def feature_weights(docs: DataFrame) -> np.ndarray:
         total, rows = np.zeros(size, np.int64), 0
         for batch in batches:
             for _, texts in text_slices(batch):
-                words = find_words(texts, LETTERS)
+                words = find_words(texts, LETTERS_AND_DIGITS)
                 owner = np.repeat(np.arange(len(texts)), np.diff(words.first))
                 present = np.zeros((len(texts), size), bool) if len(texts) < 64 else None
                 if present is not None:
@@ -84,7 +85,7 @@ def feature_weights(docs: DataFrame) -> np.ndarray:
 
 def _weighed_items(batch: pa.RecordBatch, weights: np.ndarray) -> np.ndarray:
     """TF-IDF rows of length 1 of the texts in a batch."""
-    words = find_words(batch.column(1), LETTERS)
+    words = find_words(batch.column(1), LETTERS_AND_DIGITS)
     out = np.zeros((batch.num_rows, 1 << FEATURE_BITS), np.float32)
     features = _features(words)
     np.add.at(out, (np.repeat(np.arange(batch.num_rows), np.diff(words.first)), features), weights[features])
@@ -165,8 +166,15 @@ def _candidates(words: Words, index: LatentIndex) -> Iterator[tuple[int, int, in
     begins = words.first[owner] + STEP * number
     features = _features(words)
     weight = index.weights[features]
-    vectors = np.add.reduceat(index.basis[features] * weight[:, None].astype(np.float32), begins)
     squares = np.add.reduceat(weight * weight, begins)
+    # Words that no item has add nothing to a passage's latent vector.
+    known = np.flatnonzero(index.row[features] >= 0)
+    if not len(known):
+        return
+    first = np.searchsorted(known, begins)
+    rows = np.append(index.row[features[known]], 0)
+    vectors = np.add.reduceat(index.basis[rows], first)
+    vectors[np.diff(np.append(first, len(known))) == 0] = 0
     joined = np.append(owner[1:] == owner[:-1], False)
     follow = np.minimum(np.arange(len(owner)) + 1, len(owner) - 1)
     vectors = vectors + vectors[follow] * joined[:, None]
@@ -178,7 +186,7 @@ def _candidates(words: Words, index: LatentIndex) -> Iterator[tuple[int, int, in
 
 def _indexes(docs: DataFrame, benchmark: DataFrame) -> Iterator[LatentIndex]:
     """The benchmark as latent indexes of about ``ITEMS_TOGETHER`` items each."""
-    items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where(F.col("text").rlike("\\p{L}"))
+    items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where(F.col("text").rlike("[\\p{L}0-9]"))
     blocks = -(-items.count() // ITEMS_TOGETHER)
     weights = feature_weights(docs) if blocks else None
     for block in range(blocks):
@@ -188,12 +196,16 @@ def _indexes(docs: DataFrame, benchmark: DataFrame) -> Iterator[LatentIndex]:
             basis = latent_basis(own, weights)
             batch = pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows]), pa.array([r[1] for r in rows])], ["item_id", "text"])
             latent = np.concatenate([_weighed_items(batch.slice(k, 256), weights) @ basis for k in range(0, len(rows), 256)])
-            yield LatentIndex(weights, basis, latent, [r[0] for r in rows], [_item_words(r[1]) for r in rows])
+            used = np.flatnonzero(np.abs(basis).max(axis=1) > 1e-6)
+            row = np.full(len(basis), -1)
+            row[used] = np.arange(len(used))
+            own_basis = (basis[used] * weights[used, None]).astype(np.float32)
+            yield LatentIndex(weights, own_basis, row, latent, [r[0] for r in rows], [_item_words(r[1]) for r in rows])
 
 
 def _matches(texts: pa.Array, index: LatentIndex) -> dict[tuple[int, int], float]:
     """The largest share found of each item, by text number and item number."""
-    words = find_words(texts, LETTERS)
+    words = find_words(texts, LETTERS_AND_DIGITS)
     data, best = None, {}
     for text, first, item in _candidates(words, index):
         if best.get((text, item)) == 1:
@@ -214,7 +226,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``; other columns are ignored. Returns ``doc_id``, ``item_id`` and
     ``share``, the largest part of the item's words found in order in one place.
-    Items without a letter and null texts match nothing. Repeated items and rows
+    Items without a letter or digit and null texts match nothing. Repeated items and rows
     give repeated pairs.
     """
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id bigint, share double"

@@ -43,6 +43,10 @@ NOT_SPACE[[9, 10, 11, 12, 13, 32]] = False
 LETTERS = np.zeros(256, bool)
 LETTERS[65:91] = LETTERS[97:123] = LETTERS[128:] = True
 
+#: The same, and the digits 0 to 9.
+LETTERS_AND_DIGITS = LETTERS.copy()
+LETTERS_AND_DIGITS[48:58] = True
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
