@@ -8,6 +8,7 @@ learning rate and seed as parameters.
 
 from __future__ import annotations
 
+import ast
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -29,36 +30,36 @@ class Spec:
     defaults: dict = field(default_factory=dict)
 
 
-def _rf_classifier(members=16, depth=8, seed=42, **_):
+def _rf_classifier(members=16, depth=8, seed=42):
     return RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT,
                                   numTrees=members, maxDepth=depth, featureSubsetStrategy="sqrt",
                                   bootstrap=True, subsamplingRate=1.0, seed=seed)
 
 
-def _bagging_classifier(members=16, depth=8, seed=42, **_):
+def _bagging_classifier(members=16, depth=8, seed=42):
     return RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, numTrees=members,
                                   maxDepth=depth, featureSubsetStrategy="all", bootstrap=True,
                                   subsamplingRate=1.0, seed=seed)
 
 
-def _gbt_classifier(members=16, depth=3, rate=0.1, seed=42, **_):
+def _gbt_classifier(members=16, depth=3, rate=0.1, seed=42):
     return GBTClassifier(featuresCol=FEATURES, labelCol=LABEL, maxIter=members, maxDepth=depth,
                          stepSize=rate, lossType="logistic", seed=seed)
 
 
-def _rf_regressor(members=16, depth=8, seed=42, **_):
+def _rf_regressor(members=16, depth=8, seed=42):
     return RandomForestRegressor(featuresCol=FEATURES, labelCol=LABEL, numTrees=members,
                                  maxDepth=depth, featureSubsetStrategy="all", bootstrap=True,
                                  subsamplingRate=1.0, seed=seed)
 
 
-def _gbt_regressor(members=16, depth=3, rate=0.1, seed=42, **_):
+def _gbt_regressor(members=16, depth=3, rate=0.1, seed=42):
     return GBTRegressor(featuresCol=FEATURES, labelCol=LABEL, maxIter=members, maxDepth=depth,
                         stepSize=rate, lossType="squared", seed=seed)
 
 
 def _loop(cls, ratio=None):
-    def build(members=8, depth=5, rate=1.0, seed=42, ratio_=ratio, max_delta_step=0.0, **_):
+    def build(members=8, depth=5, rate=1.0, seed=42, ratio_=ratio, max_delta_step=0.0):
         kw = dict(featuresCol=FEATURES, labelCol=LABEL, numMembers=members, maxDepth=depth,
                   learningRate=rate, seed=seed, maxDeltaStep=max_delta_step)
         if ratio_ is not None:
@@ -86,8 +87,20 @@ CATALOGUE = {
 }
 
 
-def make(name: str, **params):
-    """Build the named estimator; ``params`` override its defaults."""
+def make(name: str, tuned: dict[str, str] | None = None, **params):
+    """Build the named estimator; ``params`` override its defaults.
+
+    ``tuned`` holds stored search results: Spark parameter names and their values
+    as text. They override both. A name that the estimator lacks is an error.
+    """
     spec = CATALOGUE[name]
-    merged = {**spec.defaults, **params}
-    return spec.build(**merged)
+    estimator = spec.build(**{**spec.defaults, **params})
+    for key, text in (tuned or {}).items():
+        if not estimator.hasParam(key):
+            raise ValueError(f"{name} has no parameter {key!r}")
+        try:
+            value = ast.literal_eval(text)
+        except (ValueError, SyntaxError):
+            value = text
+        estimator.set(estimator.getParam(key), value)
+    return estimator

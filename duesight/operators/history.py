@@ -218,7 +218,10 @@ def open_items(labelled: DataFrame, lookback_months: int = DEFAULT_LOOKBACK_MONT
                point_in_time: bool = False) -> DataFrame:
     """The 14 columns over O per ``(CustomerKey, DueDate)`` that has any open item."""
     first_monday = F.next_day(F.col("DocumentDate"), "Mon")
-    last_day_open = F.date_sub(F.col("ClearingDate"), 1)
+    # No later week looks back to the document, however late the item clears. A
+    # month is added because lookbacks end on a month's last day at the latest.
+    last_week = F.add_months("DocumentDate", lookback_months + 1)
+    last_day_open = F.least(F.date_sub(F.col("ClearingDate"), 1), last_week)
     opened = (labelled
               .where(first_monday <= last_day_open)
               .select(F.col("CustomerKey"),

@@ -44,7 +44,8 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], seed: int, key_cols: S
     plus ``_group_rows`` (the size of its group)."""
     df = df.withColumn("_h", hash_rank(seed, repeat, key_cols))
     if buckets is None:
-        buckets = DEFAULT_BUCKETS
+        # More rows need more buckets; the order of rows doesn't depend on them.
+        buckets = _bucket_count(df.count())
     shift = HASH_BITS - int(math.log2(buckets))
     df = df.withColumn("_b", F.shiftright(F.col("_h"), shift))
     counts = df.groupBy(*group_cols, "_b").agg(F.count(F.lit(1)).alias("_bn"))
@@ -62,11 +63,14 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], seed: int, key_cols: S
 
 
 def holdout_sizes(class_rows: dict, train_size: float = 0.9) -> dict:
-    """Held-out rows per class: ``n - floor(train_size * n)`` in total, shared
-    by largest remainder so each class is within one row of its share."""
+    """Held-out rows per class: ``n - floor(train_size * n)`` in total.
+
+    Each class gets its own share rounded down, and the largest remainders are
+    rounded up until the total is met, so no class is off by more than one row.
+    """
     n = sum(class_rows.values())
-    total = n - int(math.floor(train_size * n))
-    exact = {c: total * k / n for c, k in class_rows.items()} if n else {}
+    total = n - int(math.floor(round(train_size * n, 6)))
+    exact = {c: round(k - train_size * k, 6) for c, k in class_rows.items()}
     base = {c: int(math.floor(v)) for c, v in exact.items()}
     left = total - sum(base.values())
     order = sorted(exact, key=lambda c: (-(exact[c] - base[c]), -class_rows[c], c))

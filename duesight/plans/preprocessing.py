@@ -62,22 +62,22 @@ def model_table(spark: SparkSession, base_dir: str,
     return money_as_double(hist.select(*MODEL_TABLE_COLUMNS))
 
 
-_PERSISTED: dict = {}
+_WRITTEN: dict = {}
 
 
 def shared_model_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The model table of ``base_dir``, persisted once per session.
+    """The model table of ``base_dir``, written once per session and read back.
 
     Training, search and scoring jobs each make several passes (scaler fit,
-    weights, fits, predictions); they share one persisted copy instead of
-    re-running the preprocessing lineage for every pass.
+    weights, fits, predictions); they share one stored copy instead of
+    re-running the preprocessing for every pass.
     """
-    key = (id(spark), spark.sparkContext.applicationId, base_dir)
-    table = _PERSISTED.get(key)
-    if table is None:
-        table = model_table(spark, base_dir).persist()
-        _PERSISTED[key] = table
-    return table
+    key = (spark.sparkContext.applicationId, base_dir)
+    if key not in _WRITTEN:
+        path = work_path(spark, "shared_model_table", fresh=True)
+        model_table(spark, base_dir).write.parquet(path)
+        _WRITTEN[key] = path
+    return spark.read.parquet(_WRITTEN[key])
 
 
 # Query functions of (spark, base_dir).

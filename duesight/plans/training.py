@@ -12,9 +12,12 @@ few summary numbers reach the driver.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.tuning import ParamGridBuilder
@@ -28,15 +31,14 @@ from duesight.operators import metrics, sampling
 from duesight.plans.evaluation import evaluation_metrics
 from duesight.plans.preprocessing import shared_model_table as model_table
 from duesight.session import work_path
-from duesight.sources.sinks import write_partitioned_results
+from duesight.sources.sinks import path_exists, write_partitioned_results
 
 KEY = ("CustomerKey", "DueDate")
 SEED = 42
 DEFAULT_ESTIMATOR = {1: "random_forest_classifier", 2: "random_forest_classifier",
                      3: "random_forest_regressor"}
-# Preset sizes of the registered jobs: member count and depth are parameters,
-# kept small so a job finishes in seconds on a laptop-sized ledger.
-QUICK = {"members": 8, "depth": 6}
+#: Folds fitted at the same time in cross-validation.
+PARALLEL_FITS = 4
 
 
 def task_data(spark: SparkSession, base_dir: str, task: int, features=None) -> DataFrame:
@@ -53,14 +55,14 @@ def _with_weights(df: DataFrame, spec) -> DataFrame:
 
 def fit_pipeline(train: DataFrame, task: int, estimator_name: str, features: Sequence[str],
                  fit_rows: DataFrame | None = None, relative_error: float = 0.0,
-                 **params) -> PipelineModel:
+                 tuned: dict[str, str] | None = None, **params) -> PipelineModel:
     """Scaler fitted on ``train``; estimator fitted on ``fit_rows`` (default ``train``)."""
     spec = estimators.CATALOGUE[estimator_name]
     scaler = RobustScaler(inputCols=list(features), relativeError=relative_error).fit(train)
     assembler = VectorAssembler(inputCols=list(features), outputCol=estimators.FEATURES)
     rows = fit_rows if fit_rows is not None else train
     prepared = _with_weights(assembler.transform(scaler.transform(rows)), spec).persist()
-    model = estimators.make(estimator_name, **params).fit(prepared)
+    model = estimators.make(estimator_name, tuned, **params).fit(prepared)
     prepared.unpersist()
     return PipelineModel(stages=[scaler, assembler, model])
 
@@ -92,8 +94,7 @@ def estimator_job(name: str, task: int | None = None, **params):
     chosen = task if task is not None else (1 if spec.classifier else 3)
 
     def run(spark: SparkSession, base_dir: str) -> DataFrame:
-        merged = {**QUICK, **params}
-        out = fit_and_predict_test(spark, base_dir, chosen, name, **merged)
+        out = fit_and_predict_test(spark, base_dir, chosen, name, **params)
         return _prediction_rows(out, with_task=spec.classifier)
     run.__name__ = name
     run.__doc__ = (f"Train {name.replace('_', ' ')} on task {chosen}'s training rows "
@@ -101,6 +102,19 @@ def estimator_job(name: str, task: int | None = None, **params):
     return run
 
 
+def tuned_folder(spark: SparkSession, base_dir: str) -> str:
+    """Where the search over ``base_dir`` stores its winners and training finds them."""
+    return work_path(spark, "tuned", hashlib.sha256(base_dir.encode()).hexdigest()[:16])
+
+
+def tuned_parameters(spark: SparkSession, tuned_dir: str, task: int, estimator_name: str) -> dict[str, str] | None:
+    """Stored parameters of a task and estimator, as text by name; None if there are none."""
+    if not path_exists(spark, f"{tuned_dir}/Task={task}/Estimator={estimator_name}"):
+        return None
+    stored = spark.read.parquet(f"{tuned_dir}/Task={task}/Estimator={estimator_name}").select("Params").first()
+    return {p["name"]: p["value"] for p in stored["Params"]} if stored else None
+
+
 def with_folds(train: DataFrame, task: int, n_splits: int = 10, n_repeats: int = 3,
                seed: int = SEED) -> DataFrame:
     label = "Label" if ds.is_classification(task) else None
@@ -108,15 +122,22 @@ def with_folds(train: DataFrame, task: int, n_splits: int = 10, n_repeats: int =
 
 
 def train_task(spark: SparkSession, base_dir: str, task: int, estimator_name: str,
-               model_dir: str, results_dir: str | None = None, **params) -> DataFrame:
+               model_dir: str, results_dir: str | None = None, tuned_dir: str | None = None,
+               **params) -> DataFrame:
     """Fit on nine folds (all but fold 0 of repeat 0), report on the held-out
-    fold, save the model with its scaler; returns the held-out predictions."""
+    fold, save the model with its scaler; returns the held-out predictions.
+
+    Parameters that a search stored in ``tuned_dir`` for the task and estimator
+    replace the defaults and ``params``.
+    """
+    tuned = tuned_parameters(spark, tuned_dir, task, estimator_name) if tuned_dir else None
     data = task_data(spark, base_dir, task).persist()
     train = data.where(F.col("Split") == "train")
     folds = with_folds(train, task).where(F.col("Repeat") == 0).persist()
     fit_rows = folds.where(F.col("Fold") != 0).drop("Repeat", "Fold")
     held = folds.where(F.col("Fold") == 0).drop("Repeat", "Fold")
-    model = fit_pipeline(train, task, estimator_name, ds.task_features(task), fit_rows=fit_rows, **params)
+    model = fit_pipeline(train, task, estimator_name, ds.task_features(task), fit_rows=fit_rows,
+                         tuned=tuned, **params)
     model.write().overwrite().save(model_dir)
     out = _prediction_rows(predict(model, held))
     if results_dir is not None:
@@ -149,8 +170,8 @@ def _report(out: DataFrame, task: int, estimator: str, split: str, results_dir:
 def _train_job(task: int):
     def run(spark: SparkSession, base_dir: str) -> DataFrame:
         root = work_path(spark, f"task{task}", fresh=True)
-        return train_task(spark, base_dir, task, DEFAULT_ESTIMATOR[task], f"{root}/model",
-                          f"{root}/results", **QUICK)
+        return train_task(spark, base_dir, task, DEFAULT_ESTIMATOR[task], f"{root}/model", f"{root}/results",
+                          tuned_dir=tuned_folder(spark, base_dir))
     return run
 
 
@@ -158,7 +179,8 @@ def _score_job(task: int):
     def run(spark: SparkSession, base_dir: str) -> DataFrame:
         root = work_path(spark, f"task{task}", fresh=True)
         name = DEFAULT_ESTIMATOR[task]
-        train_task(spark, base_dir, task, name, f"{root}/model", f"{root}/results", **QUICK)
+        train_task(spark, base_dir, task, name, f"{root}/model", f"{root}/results",
+                   tuned_dir=tuned_folder(spark, base_dir))
         return score_task(spark, base_dir, task, f"{root}/model", name, f"{root}/results",
                           f"{root}/predictions")
     return run
@@ -179,7 +201,7 @@ def refit_on_full_train(spark: SparkSession, base_dir: str) -> DataFrame:
         root = work_path(spark, f"refit{task}", fresh=True)
         data = task_data(spark, base_dir, task)
         train = data.where(F.col("Split") == "train")
-        model = fit_pipeline(train, task, DEFAULT_ESTIMATOR[task], ds.task_features(task), **QUICK)
+        model = fit_pipeline(train, task, DEFAULT_ESTIMATOR[task], ds.task_features(task))
         model.write().overwrite().save(f"{root}/model")
         out = predict(model, data.where(F.col("Split") == "test"))
         parts.append(out.select(F.lit(task).alias("Task"), *KEY, "Label", "Prediction"))
@@ -192,7 +214,7 @@ def model_store_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     data = task_data(spark, base_dir, 1).persist()
     train = data.where(F.col("Split") == "train")
     test = data.where(F.col("Split") == "test")
-    model = fit_pipeline(train, 1, DEFAULT_ESTIMATOR[1], ds.task_features(1), **QUICK)
+    model = fit_pipeline(train, 1, DEFAULT_ESTIMATOR[1], ds.task_features(1))
     first = predict(model, test).select(*KEY, "Prediction")
     model.write().overwrite().save(f"{root}/model")
     again = predict(PipelineModel.load(f"{root}/model"), test).select(
@@ -203,32 +225,36 @@ def model_store_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 def cross_validate_task(spark: SparkSession, base_dir: str, task: int, estimator_name: str,
                         max_folds: int | None = None, n_splits: int = 10, n_repeats: int = 3,
                         **params) -> DataFrame:
-    """Out-of-fold predictions: a fresh model per repeat and fold."""
+    """Out-of-fold predictions: a fresh model per repeat and fold.
+
+    Rows are scaled and assembled once. Each fold's predictions are written as
+    they are made, so the result's plan is a single scan.
+    """
+    out = work_path(spark, f"cross_validate{task}", fresh=True)
+    spec, feats = estimators.CATALOGUE[estimator_name], ds.task_features(task)
     train = task_data(spark, base_dir, task).where(F.col("Split") == "train")
-    folds = with_folds(train, task, n_splits, n_repeats).persist()
-    feats = ds.task_features(task)
-    parts, done = [], 0
-    for rep in range(n_repeats):
-        for fold in range(n_splits):
-            if max_folds is not None and done >= max_folds:
-                break
-            this = folds.where((F.col("Repeat") == rep))
-            fit_rows = this.where(F.col("Fold") != fold).drop("Repeat", "Fold")
-            held = this.where(F.col("Fold") == fold)
-            model = fit_pipeline(train, task, estimator_name, feats, fit_rows=fit_rows, **params)
-            pred = predict(model, held.drop("Repeat", "Fold")).select(
-                F.lit(task).alias("Task"), F.lit(rep).alias("Repeat"), F.lit(fold).alias("Fold"),
-                *KEY, "Label", "Prediction")
-            parts.append(pred)
-            done += 1
-    return reduce(DataFrame.unionByName, parts)
+    scaled = RobustScaler(inputCols=list(feats)).fit(train).transform(with_folds(train, task, n_splits, n_repeats))
+    rows = (VectorAssembler(inputCols=list(feats), outputCol=estimators.FEATURES).transform(scaled)
+            .select("Repeat", "Fold", *KEY, "Label", estimators.FEATURES).persist())
+
+    def fit_fold(place: tuple[int, int]) -> None:
+        repeat, fold = place
+        own = rows.where(F.col("Repeat") == repeat)
+        model = estimators.make(estimator_name, **params).fit(_with_weights(own.where(F.col("Fold") != fold), spec))
+        (model.transform(own.where(F.col("Fold") == fold))
+         .select(F.lit(task).alias("Task"), "Repeat", "Fold", *KEY, "Label", F.col("prediction").cast("double").alias("Prediction"))
+         .write.parquet(f"{out}/part={repeat}-{fold}"))
+
+    places = [(repeat, fold) for repeat in range(n_repeats) for fold in range(n_splits)][:max_folds]
+    with ThreadPool(PARALLEL_FITS) as pool:
+        pool.map(inheritable_thread_target(spark)(fit_fold), places)
+    rows.unpersist()
+    return spark.read.parquet(out).drop("part")
 
 
 def cross_validate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Out-of-fold predictions for every task over 10 folds x 3 repeats,
-    with a single decision tree per fold."""
-    parts = [cross_validate_task(spark, base_dir, task, DEFAULT_ESTIMATOR[task],
-                                 members=1, depth=5) for task in ds.TASKS]
+    """Out-of-fold predictions for every task over 10 folds x 3 repeats."""
+    parts = [cross_validate_task(spark, base_dir, task, DEFAULT_ESTIMATOR[task]) for task in ds.TASKS]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -264,7 +290,7 @@ def grid_search_task(spark: SparkSession, base_dir: str, task: int, estimator_na
     assembler = VectorAssembler(inputCols=feats, outputCol=estimators.FEATURES)
     prep = _with_weights(assembler.transform(scaler.transform(fit_rows)), spec).persist()
     held_prep = assembler.transform(scaler.transform(held)).persist()
-    est = estimators.make(estimator_name, **QUICK)
+    est = estimators.make(estimator_name)
     builder = ParamGridBuilder()
     for name, values in (grid or {}).items():
         builder = builder.addGrid(est.getParam(name), values)
@@ -280,17 +306,16 @@ def grid_search_task(spark: SparkSession, base_dir: str, task: int, estimator_na
         rows, "Task int, Estimator string, Candidate int, "
               "Params array<struct<name:string,value:string>>, Score double")
     if results_dir is not None:
-        metrics.best_candidate(out).write.mode("overwrite").parquet(results_dir)
+        write_partitioned_results(metrics.best_candidate(out), results_dir, ("Task", "Estimator"))
     return out
 
 
 def grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A small forest grid per task; the best parameters are written per task."""
+    """A forest grid per task; the best parameters are stored for later training."""
     grids = {1: {"numTrees": [4, 8], "maxDepth": [4, 6]},
              2: {"numTrees": [4, 8], "maxDepth": [4, 6]},
              3: {"numTrees": [4, 8], "maxDepth": [4, 6]}}
-    root = work_path(spark, "grid_search", fresh=True)
-    parts = [grid_search_task(spark, base_dir, t, DEFAULT_ESTIMATOR[t], grids[t], f"{root}/best{t}")
+    parts = [grid_search_task(spark, base_dir, t, DEFAULT_ESTIMATOR[t], grids[t], tuned_folder(spark, base_dir))
              for t in ds.TASKS]
     return reduce(DataFrame.unionByName, parts)
 
