@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
-DEFAULT_BUCKETS = 1024
+# Few enough for a small table of counts, many enough that a bucket of 10^11
+# rows has some three million. The order of rows doesn't depend on the number.
+DEFAULT_BUCKETS = 1 << 15
 HASH_BITS = 60
 
 
@@ -32,11 +34,6 @@ def hash_rank(seed: int, repeat: Column | int, key_cols: Sequence[str]) -> Colum
     return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
 
 
-def _bucket_count(n_rows: int, target_per_bucket: int = 1_000_000) -> int:
-    want = max(DEFAULT_BUCKETS, n_rows // target_per_bucket)
-    return 1 << int(math.ceil(math.log2(want)))
-
-
 def rank_within(df: DataFrame, group_cols: Sequence[str], seed: int, key_cols: Sequence[str],
                 repeat: Column | int = 0, rank_col: str = "_rank",
                 buckets: int | None = None) -> DataFrame:
@@ -44,8 +41,7 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], seed: int, key_cols: S
     plus ``_group_rows`` (the size of its group)."""
     df = df.withColumn("_h", hash_rank(seed, repeat, key_cols))
     if buckets is None:
-        # More rows need more buckets; the order of rows doesn't depend on them.
-        buckets = _bucket_count(df.count())
+        buckets = DEFAULT_BUCKETS
     shift = HASH_BITS - int(math.log2(buckets))
     df = df.withColumn("_b", F.shiftright(F.col("_h"), shift))
     counts = df.groupBy(*group_cols, "_b").agg(F.count(F.lit(1)).alias("_bn"))
