@@ -5,11 +5,11 @@
 features, and its quantiles do not interpolate). Quantiles interpolate
 linearly between order statistics at position ``(n - 1) * q``.
 
-With ``relativeError = 0`` the quantiles are exact (Spark's ``percentile``);
-its final merge holds each feature's distinct values, so for very large
-training periods set a small positive ``relativeError`` to use the bounded
-``percentile_approx`` sketch instead. The fitted statistics are stored as
-parameters, so the stage saves and loads with a pipeline.
+With ``relativeError = 0`` the quantiles are exact, found in three passes that
+spread each feature's values over many tasks. A small positive
+``relativeError`` takes one pass with the ``percentile_approx`` sketch instead.
+The fitted statistics are stored as parameters, so the stage saves and loads
+with a pipeline.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duesight.operators.ordering import exact_quantiles
+
 QUANTILES = (0.25, 0.5, 0.75)
 
 
@@ -36,7 +38,7 @@ class _ScalerParams(HasInputCols):
 
 
 class RobustScaler(Estimator, _ScalerParams, DefaultParamsReadable, DefaultParamsWritable):
-    """Fits medians and inter-quartile ranges of ``inputCols`` in one pass."""
+    """Fits medians and inter-quartile ranges of ``inputCols``."""
 
     @keyword_only
     def __init__(self, *, inputCols=None, relativeError=0.0):
@@ -46,13 +48,11 @@ class RobustScaler(Estimator, _ScalerParams, DefaultParamsReadable, DefaultParam
     def _fit(self, dataset: DataFrame) -> "RobustScalerModel":
         cols = self.getInputCols()
         err = self.getOrDefault(self.relativeError)
-        probs = F.array(*[F.lit(q) for q in QUANTILES])
         if err > 0:
             accuracy = int(max(1.0 / err, 1))
-            aggs = [F.percentile_approx(F.col(c).cast("double"), probs, accuracy).alias(c) for c in cols]
+            row = dataset.agg(*[F.percentile_approx(F.col(c).cast("double"), list(QUANTILES), accuracy).alias(c) for c in cols]).first()
         else:
-            aggs = [F.percentile(F.col(c).cast("double"), probs).alias(c) for c in cols]
-        row = dataset.agg(*aggs).collect()[0]
+            row = exact_quantiles(dataset, cols, QUANTILES)
         medians, ranges = [], []
         for c in cols:
             q = row[c] or [0.0, 0.0, 0.0]

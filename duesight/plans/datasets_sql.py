@@ -67,3 +67,30 @@ FROM sp s JOIN st ON {on} WHERE s.Split IS NOT NULL""".replace("{where}", where)
 
 ROBUST_SCALE_SQL = _scale_sql(per_split=False)
 ROBUST_SCALE_PER_SPLIT_SQL = _scale_sql(per_split=True)
+
+
+_ROUNDED = ", ".join(f"round(CAST({c} AS DOUBLE), 8) AS {c}" for c in MODEL_FEATURES)
+
+FEATURE_DRIFT_SQL = f"""
+WITH mt AS ({BUILD_MODEL_TABLE_SQL}),
+v AS (
+  UNPIVOT (SELECT CASE WHEN DueDate >= DATE '2021-02-01' THEN CAST(date_trunc('month', DueDate) AS DATE) END AS DueMonth,
+             {_ROUNDED} FROM mt)
+  ON {", ".join(MODEL_FEATURES)} INTO NAME Feature VALUE x
+),
+m AS (SELECT DISTINCT DueMonth, Feature FROM v WHERE DueMonth IS NOT NULL),
+-- The month's rows beside all training rows, in order.
+both_sides AS (
+  SELECT m.DueMonth, m.Feature, v.x, v.DueMonth IS NULL AS trained
+  FROM m JOIN v ON v.Feature = m.Feature AND (v.DueMonth IS NULL OR v.DueMonth = m.DueMonth)
+),
+shares AS (
+  SELECT DueMonth, Feature,
+    count(*) FILTER (WHERE trained) OVER up_to AS t, count(*) FILTER (WHERE NOT trained) OVER up_to AS n,
+    count(*) FILTER (WHERE trained) OVER whole AS TrainRows, count(*) FILTER (WHERE NOT trained) OVER whole AS "Rows"
+  FROM both_sides
+  WINDOW up_to AS (PARTITION BY DueMonth, Feature ORDER BY x), whole AS (PARTITION BY DueMonth, Feature)
+)
+SELECT DueMonth, Feature, CAST("Rows" AS BIGINT) AS "Rows", CAST(TrainRows AS BIGINT) AS TrainRows,
+  max(abs(CAST(n AS DOUBLE) / "Rows" - CAST(t AS DOUBLE) / TrainRows)) AS Distance
+FROM shares WHERE TrainRows > 0 GROUP BY ALL"""

@@ -1,7 +1,8 @@
 """Scoring jobs over recorded model output.
 
 Inputs are ``model_predictions`` (one row per task, estimator, split and
-receivable) and ``candidate_scores`` (one row per search candidate). Each
+receivable), ``model_probabilities`` (the same for classifiers' probabilities)
+and ``candidate_scores`` (one row per search candidate). Each
 ``(Task, Estimator, Split)`` is one model run and is scored separately.
 """
 
@@ -10,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duesight.operators import metrics
+from duesight.operators import metrics, probabilities
 from duesight.session import work_path
 from duesight.sources.sinks import write_partitioned_results
-from duesight.sources.tables import read_candidate_scores, read_model_predictions
+from duesight.sources.tables import read_candidate_scores, read_model_predictions, read_model_probabilities
 
 RUN_KEYS = ("Task", "Estimator", "Split")
 REGRESSION_KEYS = ("Estimator", "Split")
@@ -108,3 +109,18 @@ def publish_evaluation_results(spark: SparkSession, base_dir: str) -> DataFrame:
     out = work_path(spark, "evaluation_results", fresh=True)
     publish_results(read_model_predictions(spark, base_dir), out)
     return read_results(spark, out)
+
+
+def probability_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well each classifier run's probabilities rank and fit the labels."""
+    return probabilities.probability_metrics(read_model_probabilities(spark, base_dir), RUN_KEYS)
+
+
+def calibration_by_decile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted probability beside the observed late share, per decile of each run."""
+    return probabilities.calibration_by_decile(read_model_probabilities(spark, base_dir), RUN_KEYS)
+
+
+def decision_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each classifier's best threshold on validation rows, and its gain on the test month."""
+    return probabilities.decision_threshold(read_model_probabilities(spark, base_dir), ("Task", "Estimator"))

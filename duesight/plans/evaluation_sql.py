@@ -133,3 +133,67 @@ scores AS (
 SELECT CAST(Task AS INT) AS Task, Split, Estimator, Score,
   CAST(rank() OVER (PARTITION BY Task, Split ORDER BY key) AS INT) AS Rank
 FROM scores"""
+
+
+_PROBABILITIES_CTE = """
+p AS (SELECT * FROM model_probabilities WHERE Label IN (0, 1) AND Probability BETWEEN 0 AND 1)"""
+
+PROBABILITY_METRICS_SQL = "WITH " + _PROBABILITIES_CTE + """,
+placed AS (
+  SELECT *, rank() OVER (PARTITION BY Task, Estimator, Split ORDER BY Probability)
+    + (count(*) OVER (PARTITION BY Task, Estimator, Split, Probability) - 1) / 2e0 AS place
+  FROM p
+),
+run AS (
+  SELECT Task, Estimator, Split, count(*) AS n, sum(Label) AS ones,
+    sum(place) FILTER (WHERE Label = 1) AS places,
+    avg(-ln(greatest(CASE WHEN Label = 1 THEN Probability ELSE 1 - Probability END, 1e-15))) AS LogLoss,
+    avg(pow(Probability - Label, 2)) AS BrierScore
+  FROM placed GROUP BY Task, Estimator, Split
+)
+SELECT CAST(Task AS INT) AS Task, Estimator, Split, CAST(n AS BIGINT) AS "Rows", CAST(ones AS BIGINT) AS Positives,
+  CASE WHEN ones > 0 AND ones < n THEN (places - ones * (ones + 1) / 2) / (ones * (n - ones)) END AS AUC,
+  LogLoss, BrierScore
+FROM run"""
+
+CALIBRATION_BY_DECILE_SQL = "WITH " + _PROBABILITIES_CTE + """,
+placed AS (
+  SELECT *, 1 + 10 * (rank() OVER (PARTITION BY Task, Estimator, Split ORDER BY Probability) - 1)
+    // count(*) OVER (PARTITION BY Task, Estimator, Split) AS Decile
+  FROM p
+)
+SELECT CAST(Task AS INT) AS Task, Estimator, Split, CAST(Decile AS INT) AS Decile, CAST(count(*) AS BIGINT) AS "Rows",
+  min(Probability) AS MinProbability, max(Probability) AS MaxProbability, avg(Probability) AS MeanProbability,
+  avg(Label) AS ObservedShare
+FROM placed GROUP BY Task, Estimator, Split, Decile"""
+
+
+def _macro_f1(hits: str, predicted: str, actual: str, rows: str) -> str:
+    """Macro F1 of two classes from the counts of class 1, as in ``classification_report``."""
+    late = f"2e0 * ({hits}) / nullif(({predicted}) + ({actual}), 0)"
+    rest = f"2e0 * (({rows}) - ({predicted}) - ({actual}) + ({hits})) / nullif(2 * ({rows}) - ({predicted}) - ({actual}), 0)"
+    return f"(coalesce({late}, {rest}) + coalesce({rest}, {late})) / 2"
+
+
+DECISION_THRESHOLD_SQL = "WITH " + _PROBABILITIES_CTE + f""",
+v AS (
+  SELECT Task, Estimator, Probability AS t,
+    sum(Label) OVER from_t AS hits, count(*) OVER from_t AS predicted,
+    sum(Label) OVER run AS actual, count(*) OVER run AS n
+  FROM p WHERE Split = 'validation'
+  WINDOW from_t AS (PARTITION BY Task, Estimator ORDER BY Probability DESC), run AS (PARTITION BY Task, Estimator)
+),
+scored AS (SELECT DISTINCT Task, Estimator, t, {_macro_f1("hits", "predicted", "actual", "n")} AS score FROM v),
+near_best AS (SELECT * FROM scored QUALIFY score >= max(score) OVER (PARTITION BY Task, Estimator) - 1e-9),
+chosen AS (SELECT Task, Estimator, min(t) AS t, arg_min(score, t) AS score FROM near_best GROUP BY Task, Estimator),
+tested AS (
+  SELECT Task, Estimator,
+    {_macro_f1("count(*) FILTER (WHERE Probability >= t AND Label = 1)", "count(*) FILTER (WHERE Probability >= t)",
+               "count(*) FILTER (WHERE Label = 1)", "count(*)")} AS own,
+    {_macro_f1("count(*) FILTER (WHERE Probability >= 0.5 AND Label = 1)", "count(*) FILTER (WHERE Probability >= 0.5)",
+               "count(*) FILTER (WHERE Label = 1)", "count(*)")} AS half
+  FROM p JOIN chosen USING (Task, Estimator) WHERE Split = 'test' GROUP BY Task, Estimator
+)
+SELECT CAST(c.Task AS INT) AS Task, c.Estimator, c.t AS Threshold, c.score AS ValidationMacroF1,
+  own AS TestMacroF1, half AS DefaultTestMacroF1
+FROM chosen c LEFT JOIN tested USING (Task, Estimator)"""

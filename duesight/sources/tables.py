@@ -21,6 +21,14 @@ def read_model_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.col("Prediction").cast("double").alias("Prediction")))
 
 
+def read_model_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recorded probabilities of label 1, one per row of a classifier run."""
+    return (spark.read.parquet(table_path(base_dir, "model_probabilities"))
+            .select(F.col("Task").cast("int").alias("Task"), "Estimator", "Split",
+                    F.col("Label").cast("double").alias("Label"),
+                    F.col("Probability").cast("double").alias("Probability")))
+
+
 def read_candidate_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hyper-parameter search candidates and their validation scores."""
     return spark.read.parquet(table_path(base_dir, "candidate_scores"))

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 ALL_TABLES = ("ledger_a", "ledger_b", "ledger_c", "customer_accounts", "model_predictions",
-              "candidate_scores")
+              "model_probabilities", "candidate_scores")
 
 
 def data_root() -> str:

@@ -16,6 +16,7 @@ CASES = [
     (dq.balanced_class_weights, sql.BALANCED_CLASS_WEIGHTS_SQL),
     (dq.robust_scale, sql.ROBUST_SCALE_SQL),
     (dq.robust_scale_per_split, sql.ROBUST_SCALE_PER_SPLIT_SQL),
+    (dq.feature_drift, sql.FEATURE_DRIFT_SQL),
 ]
 
 

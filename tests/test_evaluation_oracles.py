@@ -18,6 +18,9 @@ CASES = [
     (ev.best_candidate, sql.BEST_CANDIDATE_SQL),
     (ev.publish_evaluation_results, sql.PUBLISH_EVALUATION_RESULTS_SQL),
     (ev.estimator_leaderboard, sql.ESTIMATOR_LEADERBOARD_SQL),
+    (ev.probability_metrics, sql.PROBABILITY_METRICS_SQL),
+    (ev.calibration_by_decile, sql.CALIBRATION_BY_DECILE_SQL),
+    (ev.decision_threshold, sql.DECISION_THRESHOLD_SQL),
 ]
 
 
