@@ -1,8 +1,8 @@
 """The preprocessing job: raw ledger shards to the 46-column model table.
 
 Stages, each written as a table so a rerun resumes from the last finished one
-and later stages read a short lineage; all but the invoice stage, which the
-next stage re-shuffles by customer, are written ordered by due date:
+and later stages read a short lineage. The model table is written ordered by due
+date; the others, which the next stage shuffles again, are not:
 
 0. invoices   - cleaned, typed invoice lines (plus the funnel and quarantine);
 1. receivables - one row per customer and due date;
@@ -26,8 +26,8 @@ from duesight.operators.receivables import (
     LABEL_COLUMNS, RECEIVABLE_COLUMNS, add_labels, consolidate, money_as_double,
 )
 from duesight.session import work_path
-from duesight.sources.ledger import LEDGER_SHARDS, read_ledger_dir, read_shard, table_path
-from duesight.sources.sinks import path_exists, resumable_stage
+from duesight.sources.ledger import LEDGER_SHARDS, read_ledger_dir, read_shard, shard_paths, table_path
+from duesight.sources.sinks import inputs_key, resumable_stage
 from duesight.sources.tables import read_customer_accounts
 
 MODEL_TABLE_COLUMNS = RECEIVABLE_COLUMNS + HISTORY_COLUMNS + LABEL_COLUMNS
@@ -66,13 +66,14 @@ _WRITTEN: dict = {}
 
 
 def shared_model_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The model table of ``base_dir``, written once per session and read back.
+    """The model table of ``base_dir``, written once per session and state of the
+    exports, and read back.
 
     Training, search and scoring jobs each make several passes (scaler fit,
     weights, fits, predictions); they share one stored copy instead of
     re-running the preprocessing for every pass.
     """
-    key = (spark.sparkContext.applicationId, base_dir)
+    key = (spark.sparkContext.applicationId, inputs_key(spark, list(shard_paths(base_dir).values())))
     if key not in _WRITTEN:
         path = work_path(spark, "shared_model_table", fresh=True)
         model_table(spark, base_dir).write.parquet(path)
@@ -155,13 +156,22 @@ def build_model_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Jobs that write.
 
+def stage_folder(spark: SparkSession, base_dir: str, out_dir: str) -> str:
+    """The folder in ``out_dir`` for stages made from the present exports in ``base_dir``."""
+    return f"{out_dir}/{inputs_key(spark, list(shard_paths(base_dir).values()))}"
+
+
 def run_ledger_cleaning(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Write the invoice table, the quarantined lines and the funnel."""
-    raw = raw_ledger(spark, base_dir)
-    cleaning.quarantined_lines(raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    cleaning.cleaning_funnel(raw).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/funnel")
-    return resumable_stage(spark, f"{out_dir}/invoices", lambda: cleaning.clean_invoices(raw),
-                           order_by=())
+    raw, stages = raw_ledger(spark, base_dir), stage_folder(spark, base_dir, out_dir)
+    resumable_stage(spark, f"{stages}/quarantine", lambda: cleaning.quarantined_lines(raw), order_by=None)
+    written_funnel(spark, base_dir, stages)
+    return resumable_stage(spark, f"{stages}/invoices", lambda: cleaning.clean_invoices(raw), order_by=())
+
+
+def written_funnel(spark: SparkSession, base_dir: str, stages: str) -> DataFrame:
+    """The cleaning funnel kept in the stage folder ``stages``, written if absent."""
+    return resumable_stage(spark, f"{stages}/funnel", lambda: cleaning.cleaning_funnel(raw_ledger(spark, base_dir)), order_by=("Shard",))
 
 
 def run_preprocessing(spark: SparkSession, base_dir: str, out_dir: str,
@@ -169,34 +179,26 @@ def run_preprocessing(spark: SparkSession, base_dir: str, out_dir: str,
                       point_in_time: bool = False) -> DataFrame:
     """Run stages 0-3 into ``out_dir``, skipping stages already finished there.
 
-    Returns the written model table with money as double.
+    A stage is reused only for unchanged exports and equal parameters, which
+    its folder's name stands for. Returns the written model table with money as
+    double.
     """
-    raw = raw_ledger(spark, base_dir)
-    funnel_path = f"{out_dir}/funnel"
+    stages = stage_folder(spark, base_dir, out_dir)
     # Consolidation re-shuffles the invoices by customer, so they are not sorted globally.
-    inv = resumable_stage(spark, f"{out_dir}/invoices", lambda: cleaning.clean_invoices(raw),
-                          order_by=())
-    if not _done(spark, funnel_path):
-        cleaning.cleaning_funnel(raw).coalesce(1).write.mode("overwrite").parquet(funnel_path)
-    rec = resumable_stage(spark, f"{out_dir}/receivables", lambda: consolidate(inv))
+    inv = resumable_stage(spark, f"{stages}/invoices", lambda: invoices(spark, base_dir), order_by=())
+    written_funnel(spark, base_dir, stages)
+    rec = resumable_stage(spark, f"{stages}/receivables", lambda: consolidate(inv), order_by=())
+    variant = f"{stages}/{lookback_months}_months" + ("_point_in_time" if point_in_time else "")
     hist = resumable_stage(
-        spark, f"{out_dir}/history",
+        spark, f"{variant}/history",
         lambda: add_history(add_labels(rec), lookback_months, point_in_time)
-        .select(*RECEIVABLE_COLUMNS, *HISTORY_COLUMNS))
+        .select(*RECEIVABLE_COLUMNS, *HISTORY_COLUMNS), order_by=())
     table = resumable_stage(
-        spark, f"{out_dir}/model_table",
+        spark, f"{variant}/model_table",
         lambda: money_as_double(add_labels(hist).select(*MODEL_TABLE_COLUMNS)))
     return table.select(*MODEL_TABLE_COLUMNS)
 
 
-def _done(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path}/_SUCCESS")
-
-
-def read_funnel(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/funnel").orderBy(F.col("Shard"))
-
-
 # Summaries over the cleaned ledger.
 
 def weekly_open_items(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ The tests compare the Spark queries with these statements.
 
 from __future__ import annotations
 
+from duesight.plans.preprocessing import MODEL_TABLE_COLUMNS
+
 _DAY = "'[0-9]{4}-[0-9]{2}-[0-9]{2}( 00:00:00)?'"
 
 
@@ -341,3 +343,19 @@ SELECT CAST(DunningLevel AS INTEGER) AS DunningLevel, count(*) AS Lines,
                 / nullif(CAST(sum(InvoicedAmount) AS DOUBLE), 0), 0) AS LateAmountShare
 FROM lines GROUP BY DunningLevel
 """
+
+
+_FIRST_DELIVERY = ", ".join(
+    f"first_{x} AS (SELECT * FROM ledger_{x} WHERE PostingDate < '2021-06-01')" for x in "abc")
+_DATES = ("DocumentDate", "ClearingDate")
+_CHANGED = " OR ".join(
+    f"a.{c} IS DISTINCT FROM b.{c}" if c in _DATES else f"abs(a.{c} - b.{c}) > 1e-9 * greatest(abs(a.{c}), abs(b.{c}))"
+    for c in MODEL_TABLE_COLUMNS if c not in ("CustomerKey", "DueDate"))
+
+REFRESH_MODEL_TABLE_SQL = f"""WITH {_FIRST_DELIVERY},
+b AS ({BUILD_MODEL_TABLE_SQL.replace("FROM ledger_", "FROM first_")}),
+a AS ({BUILD_MODEL_TABLE_SQL})
+SELECT a.CustomerKey, a.DueDate, CASE WHEN b.DueDate IS NULL THEN 'added' ELSE 'changed' END AS Change,
+  a.InvoiceCount, a.InvoiceAmount, CAST(a.InvoiceCount - coalesce(b.InvoiceCount, 0) AS BIGINT) AS NewInvoices
+FROM a LEFT JOIN b ON a.CustomerKey = b.CustomerKey AND a.DueDate = b.DueDate
+WHERE b.DueDate IS NULL OR {_CHANGED}"""

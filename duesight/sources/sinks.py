@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -15,22 +17,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def write_stage_table(df: DataFrame, path: str, order_by: Sequence[str] = ("DueDate", "CustomerKey"),
+def inputs_key(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A short name for the present state of some inputs: their files' paths,
+    sizes and modification times. The files' contents aren't read."""
+    files = spark.read.format("binaryFile").load(list(paths))
+    state = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+    return f"{state & (1 << 64) - 1:016x}"
+
+
+def write_stage_table(df: DataFrame, path: str, order_by: Sequence[str] | None = ("DueDate", "CustomerKey"),
                       fmt: str = "parquet") -> None:
-    """Write a stage table globally ordered by ``order_by`` (by default due date).
+    """Write a stage table to a new folder, globally ordered by ``order_by``.
 
     The sort is a range-partitioned exchange, so the output files are ordered
     one after another and the write stays parallel. With an empty ``order_by``
     the table is written as its partitions stand, each sorted by due date so
     Parquet row-group statistics still prune date filters; this is for stages
-    the next step re-shuffles anyway.
+    the next step re-shuffles anyway. With None nothing is sorted.
     """
-    ordered = df.orderBy(*order_by) if order_by else df.sortWithinPartitions("DueDate")
-    writer = ordered.write.mode("overwrite")
-    if fmt == "csv":
-        writer.option("header", True).csv(path)
-    else:
-        writer.format(fmt).save(path)
+    if order_by:
+        df = df.orderBy(*order_by)
+    elif order_by is not None:
+        df = df.sortWithinPartitions("DueDate")
+    df.write.format(fmt).options(**({"header": "true"} if fmt == "csv" else {})).save(path)
 
 
 def read_stage_table(spark: SparkSession, path: str, schema: str | None = None,
@@ -41,17 +50,30 @@ def read_stage_table(spark: SparkSession, path: str, schema: str | None = None,
     return spark.read.format(fmt).load(path)
 
 
+def finished_copy(spark: SparkSession, path: str) -> str | None:
+    """The first finished copy of a stage below ``path``, or None."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    copies = sorted(c.getPath().toString() for c in fs.listStatus(folder)) if fs.exists(folder) else []
+    return next((c for c in copies if path_exists(spark, f"{c}/_SUCCESS")), None)
+
+
 def resumable_stage(spark: SparkSession, path: str, build: Callable[[], DataFrame],
-                    order_by: Sequence[str] = ("DueDate", "CustomerKey")) -> DataFrame:
-    """Return the stage table at ``path``, computing and writing it only when a
-    finished copy (a ``_SUCCESS`` marker) is absent.
+                    order_by: Sequence[str] | None = ("DueDate", "CustomerKey")) -> DataFrame:
+    """Return the stage table below ``path``, computing and writing it only when a
+    finished copy is absent.
 
-    A rerun after a failure therefore resumes from the last finished stage, and
-    each later stage reads the written table instead of the whole lineage.
+    A rerun after a failure resumes from the last finished stage, and each later
+    stage reads the written table instead of the whole lineage. Every attempt
+    writes a folder of its own, so what a failed one left is never mixed in. The
+    path must name all that the table depends on.
     """
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        write_stage_table(build(), path, order_by)
-    return spark.read.parquet(path)
+    copy = finished_copy(spark, path)
+    if copy is None:
+        copy = f"{path}/{uuid.uuid4().hex}"
+        write_stage_table(build(), copy, order_by)
+    return spark.read.parquet(copy)
 
 
 def write_partitioned_results(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
