@@ -1,22 +1,23 @@
 """Token-id files, compressed by an adaptive range coder.
 
-A file is a Parquet table with one row per block of up to 4096 ids: its first
-position in the corpus, its length, a CRC-32 of the ids and the coded bytes. Every
-block is coded with a model of its own that starts afresh, so any block can be
+A file is a Parquet table with one row per segment of up to some eight million ids,
+held as blocks of 2048: each block's length, a CRC-32 of its ids and the coded bytes.
+Every block is coded with a model of its own that starts afresh, so any block can be
 read alone and a damaged one is noticed.
 
-The model mixes three predictions of the next id: the id that last followed the
-two ids before it, the id that last followed the one before it, and adaptive
-frequencies of id classes. Each gets a share of the code range that follows its
-success in the block so far. numpy codes many blocks side by side, one id of each
-at a time.
+The model asks three predictors in turn for the next id: the id that last followed
+the two ids before it, the id that last followed the one before it, and the
+frequencies of id classes so far. The first two get a share of the code range that
+follows their success in the block. numpy codes many blocks side by side, one id of
+each at a time.
 """
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,180 +27,211 @@ from tokenizers import Tokenizer
 
 from duesight.llm.bpe import CHUNKS, REMEMBERED
 
-BLOCK = 4096
-#: Blocks coded side by side; their tables take about 34 kB each.
-LANES = 1024
+BLOCK = 2048
+#: Blocks coded side by side; their tables take about 10 kB each.
+LANES = 4096
 #: Ids are below this number.
 ID_LIMIT = 1 << 17
 
-_CLASSES = 128
-_EDGES = np.round(ID_LIMIT * (2 ** (np.arange(_CLASSES + 1) / 12) - 1) / (2 ** (_CLASSES / 12) - 1)).astype(np.int64)
-_WIDTHS = np.diff(_EDGES)
-_CLASS_OF = np.repeat(np.arange(_CLASSES), _WIDTHS)
-_ABOVE = (np.arange(_CLASSES + 1) > np.arange(_CLASSES + 1)[:, None]).astype(np.uint16)
-_TOTAL_BITS = 30
-_TOTAL = 1 << _TOTAL_BITS
-#: Least share of the code range for ids that neither context predicts.
-_OPEN = 1 << 27
-_SLOTS = 2048
-
-
-class _Mixture:
+_U = np.uint64
+#: Ids 0 to 15 are classes of their own; above, each power of two has eight classes.
+_BITS = np.concatenate([np.zeros(16, np.int64), np.repeat(np.arange(1, 14), 8)])
+_FIRST = np.cumsum(1 << _BITS) - (1 << _BITS)
+_CLASS_OF = np.repeat(np.arange(len(_BITS)), 1 << _BITS)
+#: Ids of a block after which its class frequencies are counted anew.
+_RECOUNT = frozenset((32, 128, 512, 1024))
+_SLOTS = 512
+#: Shares are in units of 1/4096. A predictor's share stays between these two.
+_UNIT, _LEAST, _MOST = 4096, 64, 3584
+
+
+class _Model:
     """The adaptive model of each of ``n`` blocks, updated with one id of each."""
 
     def __init__(self, n: int) -> None:
         self.lanes = np.arange(n)
-        self.follows = np.full((2, n * _SLOTS), -1, np.int32)
-        self.hits = np.ones((2, n), np.int64)
-        self.tries = np.full((2, n), 4, np.int64)
-        self.below = np.tile(np.arange(_CLASSES + 1, dtype=np.uint16), (n, 1))
-        self.last = np.zeros((2, n), np.int64)
-
-    def predict(self) -> None:
-        """Set both contexts' predicted ids and their shares of the code range."""
-        one, two = self.last
-        self.at = (self.lanes * _SLOTS + (one & (_SLOTS - 1)), self.lanes * _SLOTS + ((one * 40503 + two * 9973 >> 3) & (_SLOTS - 1)))
-        self.short, self.long = self.follows[0][self.at[0]], self.follows[1][self.at[1]]
-        free = _TOTAL - _OPEN
-        self.long_share = np.where(self.long >= 0, free * self.hits[1] // self.tries[1], 0)
-        self.short_share = np.where((self.short >= 0) & (self.short != self.long), (free - self.long_share) * self.hits[0] // self.tries[0], 0)
-        self.fixed = self.long_share + self.short_share
-        self.seen = self.below[:, -1].astype(np.int64)
-
-    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and width of each id's part of the code range."""
-        kind = _CLASS_OF[ids]
-        start, width = self._class_interval(kind)
-        first = (ids - _EDGES[kind]) * width // _WIDTHS[kind]
-        size = (ids - _EDGES[kind] + 1) * width // _WIDTHS[kind] - first
-        by_long, by_short = ids == self.long, (ids == self.short) & (self.short_share > 0)
-        begin = np.where(by_long, 0, np.where(by_short, self.long_share, start + first))
-        return begin, np.where(by_long, self.long_share, np.where(by_short, self.short_share, size))
-
-    def _class_interval(self, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        open_share = _TOTAL - self.fixed
-        start = self.below[self.lanes, kind] * open_share // self.seen
-        end = self.below[self.lanes, kind + 1] * open_share // self.seen
-        return self.fixed + start, end - start
-
-    def find(self, place: np.ndarray) -> np.ndarray:
-        """The ids whose parts of the code range hold ``place``."""
-        inner = np.maximum(place - self.fixed, 0)
-        # The first class whose end lies beyond the place.
-        least = (((inner + 1) * self.seen - 1) // (_TOTAL - self.fixed)).astype(np.uint16)
-        kind = np.argmax(self.below[:, 1:] > least[:, None], axis=1)
-        start, width = self._class_interval(kind)
-        offset = ((place - start + 1) * _WIDTHS[kind] - 1) // np.maximum(width, 1)
-        ids = _EDGES[kind] + offset
-        return np.where(place < self.long_share, self.long, np.where(place < self.fixed, self.short, ids))
+        self.follows = np.full(2 * n * _SLOTS, -1, np.int32)
+        self.tables = np.arange(2 * n).reshape(2, n) * _SLOTS
+        self.success = np.full((2, n), 512)
+        self.context = np.zeros((2, n), np.int64)
+        self.last = np.zeros(n, np.int64)
+        self.count(np.empty((0, n), np.int64))
+
+    def count(self, ids: np.ndarray) -> None:
+        """Set the class frequencies from the ids so far, one row per step."""
+        n, kinds = len(self.lanes), len(_BITS)
+        seen = np.bincount((_CLASS_OF[ids] + self.lanes * kinds).ravel(), minlength=n * kinds).reshape(n, kinds)
+        ends = np.cumsum(seen + 1, axis=1) * (_UNIT - kinds) // (len(ids) + kinds) + np.arange(1, kinds + 1)
+        self.sizes = np.diff(ends, axis=1, prepend=0)
+        self.starts = (ends - self.sizes).ravel().astype(_U)
+        self.widths = self.sizes.ravel().astype(_U)
+
+    def split(self, span: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The code ranges of both predicted ids, and a unit of what the classes share."""
+        self.at = self.tables + self.context
+        self.guess = self.follows.take(self.at)
+        self.known = self.guess >= 0
+        share = (self.success * self.known).view(_U)
+        long = (span >> _U(12)) * share[0]
+        span = span - long
+        short = (span >> _U(12)) * share[1]
+        return long, short, (span - short) >> _U(12)
 
     def update(self, ids: np.ndarray) -> None:
-        for order, guess in enumerate((self.short, self.long)):
-            known = guess >= 0
-            if not order:
-                known &= ids != self.long
-            self.hits[order] += known & (guess == ids)
-            self.tries[order] += known
-            self.follows[order][self.at[order]] = ids
-        self.below += _ABOVE[_CLASS_OF[ids]]
-        self.last[1], self.last[0] = self.last[0], ids
+        change = (self.guess == ids) * (_MOST - _LEAST) + _LEAST - self.success >> 5
+        self.success += change * self.known
+        self.follows[self.at] = ids
+        np.bitwise_and(ids * 1021 + self.last, _SLOTS - 1, out=self.context[0])
+        np.bitwise_and(ids, _SLOTS - 1, out=self.context[1])
+        self.last = ids
 
 
-_U = np.uint64
-_NEAR, _SMALL = _U(1 << 48), _U(1 << 34)
-
+def _settle(low: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shift 32 bits out of blocks whose range is below 2**32; return both, in place.
 
-def _settle(low: np.ndarray, span: np.ndarray) -> Iterator[np.ndarray]:
-    """Blocks whose top 16 bits are final, until none is left. Changes ``span``."""
-    while True:
-        settled = (low ^ (low + span)) < _NEAR
-        short = ~settled & (span < _SMALL)
-        if short.any():  # cut the range where it straddles a carry
-            span[short] = (~low[short] + _U(1)) & (_SMALL - _U(1))
-            settled |= short
-        which = np.flatnonzero(settled)
-        if not len(which):
-            return
-        yield which
-        low[which] <<= _U(16)
-        span[which] <<= _U(16)
+    A range that straddles a multiple of 2**32 is cut there and its larger part kept.
+    """
+    which = np.flatnonzero(span < _U(1 << 32))
+    start, size = low[which], span[which]
+    left = _U(1 << 32) - (start & _U(0xFFFFFFFF))
+    beyond = np.where(size > left, size - left, _U(0))
+    upper = beyond > left
+    start += np.where(upper, left, _U(0))
+    low[which] = start << _U(32)
+    span[which] = np.where(upper, beyond, size - beyond) << _U(32)
+    return which, start >> _U(32)
 
 
 def encode_blocks(ids: np.ndarray, lengths: np.ndarray) -> list[bytes]:
-    """Code consecutive blocks of ``ids``; none is longer than ``BLOCK``."""
+    """Code consecutive blocks of ``ids``; none is longer than ``BLOCK``.
+
+    Blocks coded together are filled up with zeros to the longest one's length.
+    """
     out: list[bytes] = []
     starts = np.cumsum(lengths) - lengths
     for group in range(0, len(lengths), LANES):
         size, start = lengths[group : group + LANES], starts[group : group + LANES]
-        n = len(size)
-        model, low, span = _Mixture(n), np.zeros(n, _U), np.full(n, ~_U(0))
-        codes, count = np.zeros((n, 2 * BLOCK + 8), "<u2"), np.zeros(n, np.int64)
-        for step in range(int(size.max(initial=0))):
-            now = ids[np.minimum(start + step, len(ids) - 1)].astype(np.int64)
-            model.predict()
-            begin, width = model.interval(now)
-            unit = span >> _U(_TOTAL_BITS)
-            live = step < size
-            low += np.where(live, unit * begin.astype(_U), _U(0))
-            span = np.where(live, unit * width.astype(_U), ~_U(0) - low)
-            for which in _settle(low, span):
-                which = which[live[which]]
-                codes[which, count[which]] = low[which] >> _U(48)
-                count[which] += 1
+        n, steps = len(size), int(size.max())
+        rows = np.zeros((steps, n), np.int32)
+        for lane in range(n):
+            rows[: size[lane], lane] = ids[start[lane] : start[lane] + size[lane]]
+        model, low, span = _Model(n), np.zeros(n, _U), np.full(n, ~_U(0))
+        codes, count = np.zeros((n, steps + 2), "<u4"), np.zeros(n, np.int64)
+        base = model.lanes * len(_BITS)
+        for step in range(steps):
+            now = rows[step].astype(np.int64)
+            if step in _RECOUNT:
+                model.count(rows[:step])
+            long, short, unit = model.split(span)
+            kind = _CLASS_OF.take(now)
+            place = base + kind
+            bits = _BITS.take(kind).view(_U)
+            width = unit * model.widths.take(place) >> bits
+            begin = long + short + unit * model.starts.take(place) + width * (now - _FIRST.take(kind)).view(_U)
+            by_long, by_short = model.guess == now
+            low += np.where(by_long, _U(0), np.where(by_short, long, begin))
+            span = np.where(by_long, long, np.where(by_short, short, width))
+            which, word = _settle(low, span)
+            codes[which, count[which]] = word
+            count[which] += 1
             model.update(now)
-            if step + 1 in size:
-                for lane in np.flatnonzero(size == step + 1):
-                    tail = np.array([int(low[lane]) >> k & 0xFFFF for k in (48, 32, 16, 0)], "<u2")
-                    codes[lane, count[lane] : count[lane] + 4] = tail
-                    count[lane] += 4
-                    low[lane], span[lane] = 0, ~_U(0)
-        out += [codes[lane, : count[lane]].tobytes() for lane in range(n)]
+        codes[model.lanes, count], codes[model.lanes, count + 1] = low >> _U(32), low & _U(0xFFFFFFFF)
+        out += [codes[lane, : count[lane] + 2].tobytes() for lane in range(n)]
     return out
 
 
 def decode_blocks(codes: list[bytes], lengths: np.ndarray) -> list[np.ndarray]:
-    """The ids of coded blocks."""
+    """The ids of coded blocks, given in the groups in which they were coded."""
     out: list[np.ndarray] = []
     for group in range(0, len(codes), LANES):
         size = lengths[group : group + LANES]
-        n = len(size)
-        words = [np.frombuffer(c, "<u2") for c in codes[group : group + LANES]]
-        begins = np.cumsum([0] + [len(w) for w in words])
-        data = np.concatenate([*words, np.zeros(BLOCK, "<u2")]).astype(_U)
-        at = begins[:-1] + 4
-        code = sum(data[begins[:-1] + k] << _U(48 - 16 * k) for k in range(4)) if n else np.empty(0, _U)
-        model, low, span = _Mixture(n), np.zeros(n, _U), np.full(n, ~_U(0))
-        ids = np.zeros((n, int(size.max(initial=0))), np.int32)
-        for step in range(ids.shape[1]):
-            model.predict()
-            unit = span >> _U(_TOTAL_BITS)
-            live = step < size
-            place = np.minimum((code - low) // unit, _U(_TOTAL - 1)).astype(np.int64)
-            now = np.where(live, model.find(place), 0)
-            begin, width = model.interval(now)
-            low += np.where(live, unit * begin.astype(_U), _U(0))
-            span = np.where(live, unit * width.astype(_U), ~_U(0) - low)
-            for which in _settle(low, span):
-                code[which] = code[which] << _U(16) | data[np.minimum(at[which], len(data) - 1)]
-                at[which] += 1
-            ids[:, step] = now
+        n, steps = len(size), int(size.max())
+        words = [np.frombuffer(c, "<u4") for c in codes[group : group + LANES]]
+        at = np.cumsum([0] + [len(w) for w in words])[:-1]
+        data = np.concatenate([*words, np.zeros(2, "<u4")]).astype(_U)
+        code = data[at] << _U(32) | data[at + 1]
+        at += 2
+        model, low, span = _Model(n), np.zeros(n, _U), np.full(n, ~_U(0))
+        rows = np.zeros((steps, n), np.int32)
+        base, kinds = model.lanes * len(_BITS), np.tile(np.arange(len(_BITS), dtype=np.uint8), n)
+        for step in range(steps):
+            if step in _RECOUNT:
+                model.count(rows[:step])
+            if not step or step in _RECOUNT:
+                class_at = np.repeat(kinds, model.sizes.ravel())
+            long, short, unit = model.split(span)
+            offset = code - low
+            by_long = offset < long
+            rest = offset - long
+            by_short = rest < short
+            rest -= short
+            # Where a predictor is right, the rest is of no use but must stay in bounds.
+            share = np.minimum(rest // unit, _U(_UNIT - 1)).view(np.int64)
+            kind = class_at.take(model.lanes * _UNIT + share)
+            place = base + kind
+            inner = unit * model.starts.take(place)
+            width = unit * model.widths.take(place) >> _BITS.take(kind).view(_U)
+            extra = (rest - inner) // width
+            now = np.where(by_long, model.guess[0], np.where(by_short, model.guess[1], _FIRST.take(kind) + extra.view(np.int64)))
+            low += np.where(by_long, _U(0), np.where(by_short, long, long + short + inner + width * extra))
+            span = np.where(by_long, long, np.where(by_short, short, width))
+            which, _ = _settle(low, span)
+            code[which] = code[which] << _U(32) | data.take(at[which], mode="clip")
+            at[which] += 1
+            rows[step] = now
             model.update(now)
-        out += [ids[lane, : size[lane]] for lane in range(n)]
+        out += [rows[: size[lane], lane].astype(np.int32) for lane in range(n)]
     return out
 
 
-class _Chunks(dict):
-    """Ids by chunk of text, from the tokenizer when first asked for."""
+class _Encoder:
+    """Ids of whole texts by the tokenizers library, which sees each distinct word once.
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__()
-        self._tokenizer = tokenizer
+    Byte-level vocabularies never merge across a space before a word, so a text's ids
+    are those of its words. New words go to the library together, a line each.
+    """
 
-    def __missing__(self, chunk: str) -> list[int]:
-        ids = self._tokenizer.encode(chunk, add_special_tokens=False).ids
-        if len(chunk) <= 64:
-            self[chunk] = ids
-        return ids
+    def __init__(self, vocabulary: str) -> None:
+        self._tokenizer = Tokenizer.from_str(vocabulary)
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._line_end = self._tokenizer.encode("\n", add_special_tokens=False).ids
+        self._known: dict[str, bytes] = {}
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
+
+    def _learn(self, words: list[str]) -> None:
+        for k in range(0, len(words), 5000):
+            some = words[k : k + 5000]
+            found = np.frombuffer(self._whole("\n".join(some) + "\n"), "<i4")
+            ends = np.flatnonzero(found == self._line_end[0])
+            raw, begin = found.tobytes(), 0
+            for word, end in zip(some, (4 * ends).tolist(), strict=True):
+                self._known[word] = raw[begin:end]
+                begin = end + 4
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        if len(self._known) > REMEMBERED:
+            self._known.clear()
+        known, parts, new = self._known, [], set()
+        for text in texts:
+            chunks = None if any(s in text for s in self._special) else CHUNKS.findall(text)
+            parts.append(chunks)
+            new.update(c for c in chunks or () if c not in known)
+        plain = [c for c in new if not c[-1].isspace()]
+        self._learn(plain)
+        for chunk in new.difference(plain):
+            known[chunk] = self._whole(chunk)
+        return [np.frombuffer(self._whole(t) if p is None else b"".join(map(known.__getitem__, p)), "<i4")
+                for t, p in zip(texts, parts)]
+
+
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str) -> _Encoder:
+    """One encoder per Python worker, which keeps its words from task to task."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return _Encoder(vocabulary)
 
 
 _FILE = "part int, segment int, first_id bigint, doc_ids array<bigint>, lengths array<bigint>, block_ids array<int>, crcs array<bigint>, blocks array<binary>"
@@ -210,7 +242,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
 
     ``vocabulary`` is the content of a byte-level file of the tokenizers library.
     ``end_id`` follows each document; null and empty texts have only that. A row of
-    the files is a segment: whole documents, some four million ids of them, in
+    the files is a segment: whole documents, some eight million ids of them, in
     blocks. Repeated ids stay side by side. An empty table writes no segment.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -219,9 +251,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
         from pyspark import TaskContext
 
         part = TaskContext.get().partitionId()
-        tokenizer = Tokenizer.from_str(shared.value)
-        special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        chunks, segment, first, pending = _Chunks(tokenizer), 0, 0, 0
+        encoder, segment, first, pending = _encoder(shared.value), 0, 0, 0
         doc_ids: list[int] = []
         found: list[np.ndarray] = []
 
@@ -235,20 +265,16 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, kinds)], [c.split()[0] for c in _FILE.split(", ")])
 
         for batch in batches:
-            for doc, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = value.as_py() or ""
-                if any(s in text for s in special):
-                    ids = tokenizer.encode(text, add_special_tokens=False).ids
-                else:
-                    if len(chunks) > REMEMBERED:
-                        chunks.clear()
-                    ids = chain.from_iterable(map(chunks.__getitem__, CHUNKS.findall(text)))
-                doc_ids.append(doc)
-                found.append(np.fromiter(chain(ids, [end_id]), np.int32))
-                pending += len(found[-1])
-                if pending >= LANES * BLOCK:
-                    yield flush()
-                    segment, first, pending, doc_ids, found = segment + 1, first + pending, 0, [], []
+            for k in range(0, batch.num_rows, 500):
+                some = batch.slice(k, 500)
+                texts = [t or "" for t in some.column(1).to_pylist()]
+                for doc, ids in zip(some.column(0).to_pylist(), encoder.encode(texts)):
+                    doc_ids.append(doc)
+                    found.append(np.append(ids, np.int32(end_id)))
+                    pending += len(found[-1])
+                    if pending >= LANES * BLOCK:
+                        yield flush()
+                        segment, first, pending, doc_ids, found = segment + 1, first + pending, 0, [], []
         if found:
             yield flush()
 
