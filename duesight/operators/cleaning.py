@@ -82,6 +82,15 @@ def clean_invoices(raw: DataFrame, invoice_type: str = INVOICE_TYPE,
     return tagged.select(*cols, *carry)
 
 
+def unpaid_invoices(raw: DataFrame, invoice_type: str = INVOICE_TYPE, min_amount: float = MIN_AMOUNT) -> DataFrame:
+    """Invoice lines without a clearing date that pass all other rules.
+
+    An empty clearing date is a defect of the export, not an unpaid invoice.
+    """
+    standing = raw.where(F.col("ClearingDate").isNull()).withColumn("ClearingDate", F.lit("9999-12-31"))
+    return clean_invoices(standing, invoice_type, min_amount).drop("ClearingDate")
+
+
 def cleaning_funnel(raw: DataFrame, invoice_type: str = INVOICE_TYPE,
                     min_amount: float = MIN_AMOUNT, total_label: str = "all") -> DataFrame:
     """Rows surviving each cleaning step per shard, plus a total row.

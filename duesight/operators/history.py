@@ -66,6 +66,12 @@ OPEN_STATS = ("MAD_OSDaysLate", "MED_OSDaysLate", "MAD_OSDaysLateAM", "MED_OSDay
 HISTORY_COLUMNS = PAID_STATS + OPEN_STATS + PAID_COLUMNS + OPEN_COLUMNS
 
 
+def _observed_week(latest_week: Column | None) -> Column:
+    """The Monday of the due week, or ``latest_week`` if that is earlier."""
+    monday = week_monday(F.col("DueDate"))
+    return monday if latest_week is None else F.least(monday, latest_week)
+
+
 def _category(late: Column, to_month_end: Column) -> Column:
     late_am = F.greatest(late - to_month_end, F.lit(0))
     return F.when(late <= 0, F.lit(0)).when(late_am <= 0, F.lit(1)).otherwise(F.lit(2))
@@ -136,7 +142,7 @@ def _totals_before_start(base: DataFrame) -> DataFrame:
 
 
 def paid_history(labelled: DataFrame, lookback_months: int = DEFAULT_LOOKBACK_MONTHS,
-                 point_in_time: bool = False) -> DataFrame:
+                 point_in_time: bool = False, latest_week: Column | None = None) -> DataFrame:
     """Add the 14 columns over H to each labelled receivable.
 
     Counts and amounts are differences of running sums: everything due before
@@ -144,7 +150,7 @@ def paid_history(labelled: DataFrame, lookback_months: int = DEFAULT_LOOKBACK_MO
     late members themselves; they are collected over a trailing window holding
     only late receivables, as small integer structs.
     """
-    monday = week_monday(F.col("DueDate"))
+    monday = _observed_week(latest_week)
     base = (labelled
             .withColumn("_w", F.unix_date(monday))
             .withColumn("_s", F.unix_date(lookback_start(monday, lookback_months)))
@@ -215,7 +221,7 @@ def paid_history(labelled: DataFrame, lookback_months: int = DEFAULT_LOOKBACK_MO
 
 
 def open_items(labelled: DataFrame, lookback_months: int = DEFAULT_LOOKBACK_MONTHS,
-               point_in_time: bool = False) -> DataFrame:
+               point_in_time: bool = False, latest_week: Column | None = None) -> DataFrame:
     """The 14 columns over O per ``(CustomerKey, DueDate)`` that has any open item."""
     first_monday = F.next_day(F.col("DocumentDate"), "Mon")
     # No later week looks back to the document, however late the item clears. A
@@ -234,7 +240,7 @@ def open_items(labelled: DataFrame, lookback_months: int = DEFAULT_LOOKBACK_MONT
                       F.col("InvoiceAmount").cast(MONEY_SUM).alias("p_amt"),
                       F.explode(F.sequence(first_monday, last_day_open,
                                            F.expr("INTERVAL 7 DAYS"))).alias("_w")))
-    monday = week_monday(F.col("DueDate"))
+    monday = _observed_week(latest_week)
     targets = labelled.select("CustomerKey", F.col("DueDate").alias("t_due"),
                               monday.alias("_w"),
                               lookback_start(monday, lookback_months).alias("_s"))
@@ -264,10 +270,13 @@ def open_items(labelled: DataFrame, lookback_months: int = DEFAULT_LOOKBACK_MONT
 
 
 def add_history(labelled: DataFrame, lookback_months: int = DEFAULT_LOOKBACK_MONTHS,
-                point_in_time: bool = False) -> DataFrame:
-    """Labelled receivables with all 28 history columns; nothing is null."""
-    paid = paid_history(labelled, lookback_months, point_in_time)
-    opened = open_items(labelled, lookback_months, point_in_time)
+                point_in_time: bool = False, latest_week: Column | None = None) -> DataFrame:
+    """Labelled receivables with all 28 history columns; nothing is null.
+
+    With ``latest_week``, a Monday, receivables due later see the state of that week.
+    """
+    paid = paid_history(labelled, lookback_months, point_in_time, latest_week)
+    opened = open_items(labelled, lookback_months, point_in_time, latest_week)
     joined = paid.join(opened, list(RECEIVABLE_KEY), "left")
     fills = []
     for name in OPEN_STATS + OPEN_COLUMNS:
