@@ -21,9 +21,11 @@ from duesight.llm.word_arrays import LETTERS_AND_DIGITS, Words, find_words, text
 FEATURE_BITS = 14
 #: Passages have two steps of this many words and start at every step.
 STEP = 16
-#: Dimensions of the latent space, and the extra ones while it is sought.
+#: Dimensions of a latent space, and the extra ones while it is sought. A space
+#: holds no more items than dimensions: it then keeps each item's full length, and
+#: an exact copy scores the same however large the benchmark is.
 DIMENSIONS, EXTRA = 256, 16
-#: Items compared in one pass over the documents.
+#: Items compared in one pass over the documents, in as many spaces as they need.
 ITEMS_TOGETHER = 2048
 LEAST_COSINE = 0.35
 #: A text that shares this part of an item, in order, contains it ...
@@ -36,12 +38,20 @@ _SLICE = 1 << 17
 
 @dataclass
 class LatentIndex:
-    """One block of benchmark items in the latent space."""
+    """As many benchmark items as one latent space can tell apart."""
 
-    weights: np.ndarray     # inverse document frequency of each feature
     basis: np.ndarray       # features x dimensions, times the weights; only the items' features
     row: np.ndarray         # each feature's row in ``basis``, or -1
     items: np.ndarray       # items x dimensions, of length 1 in the full space
+    first: int              # number of the first of them in the block
+
+
+@dataclass
+class Block:
+    """Benchmark items that are compared in one pass over the documents."""
+
+    weights: np.ndarray     # inverse document frequency of each feature
+    spaces: list[LatentIndex]
     ids: list[int]
     words: list[list[bytes]]
 
@@ -155,7 +165,7 @@ def is_contained(item: list[bytes], words: list[bytes]) -> float:
     return 0.0
 
 
-def _candidates(words: Words, index: LatentIndex) -> Iterator[tuple[int, int, int]]:
+def _candidates(words: Words, block: Block) -> Iterator[tuple[int, int, int]]:
     """Text number, first word and item of every passage that resembles an item."""
     counts = np.diff(words.first)
     steps = -(-counts // STEP)
@@ -165,53 +175,61 @@ def _candidates(words: Words, index: LatentIndex) -> Iterator[tuple[int, int, in
     number = np.arange(len(owner)) - np.repeat(np.cumsum(steps) - steps, steps)
     begins = words.first[owner] + STEP * number
     features = _features(words)
-    weight = index.weights[features]
+    weight = block.weights[features]
     squares = np.add.reduceat(weight * weight, begins)
-    # Words that no item has add nothing to a passage's latent vector.
-    known = np.flatnonzero(index.row[features] >= 0)
-    if not len(known):
-        return
-    first = np.searchsorted(known, begins)
-    rows = np.append(index.row[features[known]], 0)
-    vectors = np.add.reduceat(index.basis[rows], first)
-    vectors[np.diff(np.append(first, len(known))) == 0] = 0
     joined = np.append(owner[1:] == owner[:-1], False)
     follow = np.minimum(np.arange(len(owner)) + 1, len(owner) - 1)
-    vectors = vectors + vectors[follow] * joined[:, None]
-    length = np.sqrt(squares + squares[follow] * joined)
-    cosines = (vectors @ index.items.T) / np.maximum(length, 1e-9)[:, None]
-    for passage, item in zip(*np.nonzero(cosines >= LEAST_COSINE)):
-        yield int(owner[passage]), int(number[passage]) * STEP, int(item)
-
-
-def _indexes(docs: DataFrame, benchmark: DataFrame) -> Iterator[LatentIndex]:
-    """The benchmark as latent indexes of about ``ITEMS_TOGETHER`` items each."""
+    length = np.maximum(np.sqrt(squares + squares[follow] * joined), 1e-9)
+    for index in block.spaces:
+        # Words that no item has add nothing to a passage's latent vector.
+        known = np.flatnonzero(index.row[features] >= 0)
+        if not len(known):
+            continue
+        first = np.searchsorted(known, begins)
+        rows = np.append(index.row[features[known]], 0)
+        vectors = np.add.reduceat(index.basis[rows], first)
+        vectors[np.diff(np.append(first, len(known))) == 0] = 0
+        vectors = vectors + vectors[follow] * joined[:, None]
+        cosines = (vectors @ index.items.T) / length[:, None]
+        for passage, item in zip(*np.nonzero(cosines >= LEAST_COSINE)):
+            yield int(owner[passage]), int(number[passage]) * STEP, index.first + int(item)
+
+
+def _latent_index(items: DataFrame, rows: list, weights: np.ndarray, first: int) -> LatentIndex:
+    """The latent space of ``items``, whose collected form is ``rows``."""
+    basis = latent_basis(items, weights, len(rows))
+    batch = pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows]), pa.array([r[1] for r in rows])], ["item_id", "text"])
+    used = np.flatnonzero(np.abs(basis).max(axis=1) > 1e-6)
+    row = np.full(len(basis), -1)
+    row[used] = np.arange(len(used))
+    return LatentIndex((basis[used] * weights[used, None]).astype(np.float32), row, _weighed_items(batch, weights) @ basis, first)
+
+
+def _blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Block]:
+    """The benchmark in blocks of about ``ITEMS_TOGETHER`` items each."""
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where(F.col("text").rlike("[\\p{L}0-9]"))
     blocks = -(-items.count() // ITEMS_TOGETHER)
     weights = feature_weights(docs) if blocks else None
     for block in range(blocks):
         own = items if blocks == 1 else items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         rows = own.collect()  # about ITEMS_TOGETHER rows
+        spaces = []
+        for k in range(0, len(rows), DIMENSIONS):
+            part = rows[k : k + DIMENSIONS]
+            spaces.append(_latent_index(items.sparkSession.createDataFrame(part, items.schema).coalesce(1), part, weights, k))
         if rows:
-            basis = latent_basis(own, weights)
-            batch = pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows]), pa.array([r[1] for r in rows])], ["item_id", "text"])
-            latent = np.concatenate([_weighed_items(batch.slice(k, 256), weights) @ basis for k in range(0, len(rows), 256)])
-            used = np.flatnonzero(np.abs(basis).max(axis=1) > 1e-6)
-            row = np.full(len(basis), -1)
-            row[used] = np.arange(len(used))
-            own_basis = (basis[used] * weights[used, None]).astype(np.float32)
-            yield LatentIndex(weights, own_basis, row, latent, [r[0] for r in rows], [_item_words(r[1]) for r in rows])
+            yield Block(weights, spaces, [r[0] for r in rows], [_item_words(r[1]) for r in rows])
 
 
-def _matches(texts: pa.Array, index: LatentIndex) -> dict[tuple[int, int], float]:
+def _matches(texts: pa.Array, block: Block) -> dict[tuple[int, int], float]:
     """The largest share found of each item, by text number and item number."""
     words = find_words(texts, LETTERS_AND_DIGITS)
     data, best = None, {}
-    for text, first, item in _candidates(words, index):
+    for text, first, item in _candidates(words, block):
         if best.get((text, item)) == 1:
             continue
         data = data or words.data.tobytes()
-        wanted, begin = index.words[item], int(words.first[text])
+        wanted, begin = block.words[item], int(words.first[text])
         a = max(begin, begin + first - len(wanted))
         b = min(int(words.first[text + 1]), begin + first + 2 * STEP + len(wanted))
         near = [data[x:y].lower() for x, y in zip(words.start[a:b].tolist(), words.end[a:b].tolist())]
@@ -231,8 +249,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id bigint, share double"
     found = docs.sparkSession.createDataFrame([], schema)
-    for index in _indexes(docs, benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast(index)
+    for block in _blocks(docs, benchmark):
+        shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -249,8 +267,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that contain no benchmark item, with all their columns."""
     kept = docs
-    for index in _indexes(docs, benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast(index)
+    for block in _blocks(docs, benchmark):
+        shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
