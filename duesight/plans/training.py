@@ -37,6 +37,8 @@ KEY = ("CustomerKey", "DueDate")
 SEED = 42
 DEFAULT_ESTIMATOR = {1: "random_forest_classifier", 2: "random_forest_classifier",
                      3: "random_forest_regressor"}
+#: Forests that a search compares: the default size, smaller and much larger ones.
+FOREST_GRID = {"numTrees": [4, 8, 16, 32, 64, 128, 256, 512], "maxDepth": [4, 6, 8]}
 #: Folds fitted at the same time in cross-validation.
 PARALLEL_FITS = 4
 
@@ -277,6 +279,8 @@ def grid_search_task(spark: SparkSession, base_dir: str, task: int, estimator_na
                      grid: dict | None = None, results_dir: str | None = None) -> DataFrame:
     """Score every combination of ``grid`` on the 90/10 holdout of the training rows.
 
+    The estimator's defaults are always the first candidate, also if the grid lacks
+    them. Ties go to the first, so only parameters that beat the defaults replace them.
     The estimator's ``fitMultiple`` fits all candidates over one cached,
     scaled and assembled training frame.
     """
@@ -295,6 +299,8 @@ def grid_search_task(spark: SparkSession, base_dir: str, task: int, estimator_na
     for name, values in (grid or {}).items():
         builder = builder.addGrid(est.getParam(name), values)
     maps = builder.build() if grid else [{}]
+    defaults = [m for m in maps if all(est.getOrDefault(p) == v for p, v in m.items())] or [{}]
+    maps = defaults + [m for m in maps if m not in defaults]
     rows = []
     for index, model in est.fitMultiple(prep, maps):
         scored = model.transform(held_prep).select("Label", F.col("prediction").alias("Prediction"))
@@ -312,10 +318,7 @@ def grid_search_task(spark: SparkSession, base_dir: str, task: int, estimator_na
 
 def grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """A forest grid per task; the best parameters are stored for later training."""
-    grids = {1: {"numTrees": [4, 8], "maxDepth": [4, 6]},
-             2: {"numTrees": [4, 8], "maxDepth": [4, 6]},
-             3: {"numTrees": [4, 8], "maxDepth": [4, 6]}}
-    parts = [grid_search_task(spark, base_dir, t, DEFAULT_ESTIMATOR[t], grids[t], tuned_folder(spark, base_dir))
+    parts = [grid_search_task(spark, base_dir, t, DEFAULT_ESTIMATOR[t], FOREST_GRID, tuned_folder(spark, base_dir))
              for t in ds.TASKS]
     return reduce(DataFrame.unionByName, parts)
 

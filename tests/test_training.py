@@ -54,3 +54,22 @@ def test_estimator_job_predicts_the_test_month(spark, tiny_dir):
     got = training.gradient_boosting_regressor(spark, tiny_dir)
     test = ds.task_frame(training.model_table(spark, tiny_dir), 3, "test").select(*training.KEY)
     assert got.count() == test.count() and got.select(*training.KEY).exceptAll(test).isEmpty()
+
+
+def test_search_stores_only_what_beats_the_defaults(spark, tmp_path, monkeypatch):
+    features = ds.task_features(3)
+    rows = spark.range(400).select(
+        F.col("id").cast("string").alias("CustomerKey"), F.lit("2020-01-06").cast("date").alias("DueDate"), F.lit("train").alias("Split"),
+        (F.col("id") % 20).cast("double").alias("Label"), *[(F.col("id") % (20 + k)).cast("double").alias(f) for k, f in enumerate(features)])
+    monkeypatch.setattr(training, "task_data", lambda *_: rows)
+    tuned = str(tmp_path / "tuned")
+    got = training.grid_search_task(spark, "", 3, "random_forest_regressor", {"numTrees": [1], "maxDepth": [1]}, tuned).collect()
+    assert [len(r["Params"]) for r in got] == [0, 2] and got[0]["Score"] > got[1]["Score"]
+    assert training.tuned_parameters(spark, tuned, 3, "random_forest_regressor") == {}
+
+
+def test_search_covers_the_default_forest_and_larger_ones(spark):
+    for name in set(training.DEFAULT_ESTIMATOR.values()):
+        default = estimators.make(name)
+        assert default.getNumTrees() in training.FOREST_GRID["numTrees"] and default.getMaxDepth() in training.FOREST_GRID["maxDepth"]
+        assert max(training.FOREST_GRID["numTrees"]) > default.getNumTrees()
