@@ -2,18 +2,22 @@
 
 Benchmark items and all passages of the documents are weighed by TF-IDF and
 compared in a latent space, whose basis a distributed randomised SVD of the items
-gives. Passages that point the same way as an item are candidates. The longest
-common subsequence of words and a look for the item's answer then decide.
+gives. Passages that point the same way as an item are candidates. Long items are
+compared in pieces of a passage's size. Items too short to give a passage its
+direction are sought by their rarest words, in passages of their own length. The
+longest common subsequence with the whole item and a look for its answer then decide.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesight.llm.word_arrays import LETTERS_AND_DIGITS, Words, find_words, text_slices
@@ -25,25 +29,42 @@ STEP = 16
 #: holds no more items than dimensions: it then keeps each item's full length, and
 #: an exact copy scores the same however large the benchmark is.
 DIMENSIONS, EXTRA = 256, 16
-#: Items compared in one pass over the documents, in as many spaces as they need.
-ITEMS_TOGETHER = 2048
+#: Items with fewer words than a step are short; those with more than this are cut.
+LONGEST_WHOLE = 4 * STEP
+#: Pieces compared in one pass over the documents, in as many spaces as they need.
+PIECES_TOGETHER = 2048
 LEAST_COSINE = 0.35
 #: A text that shares this part of an item, in order, contains it ...
 SAME = 0.8
 #: ... and one that shares this part does if it has the answer too.
 REWORDED = 0.6
+#: Any text may share that much of an item with fewer words than this.
+LEAST_REWORDED = 6
+#: What a text shares of a short item has this part of its words' weight, so that
+#: common words alone don't count.
+WEIGHTY = 0.5
 
 _SLICE = 1 << 17
 
 
 @dataclass
 class LatentIndex:
-    """As many benchmark items as one latent space can tell apart."""
+    """As many pieces of benchmark items as one latent space can tell apart."""
 
     basis: np.ndarray       # features x dimensions, times the weights; only the items' features
     row: np.ndarray         # each feature's row in ``basis``, or -1
-    items: np.ndarray       # items x dimensions, of length 1 in the full space
-    first: int              # number of the first of them in the block
+    pieces: np.ndarray      # pieces x dimensions, of length 1 in the full space
+    item: np.ndarray        # number of each piece's item in the block
+
+
+@dataclass
+class ShortItems:
+    """Words by which a block's short items are found: a text with an item has one of them."""
+
+    hashes: np.ndarray      # sorted
+    item: np.ndarray        # number of the word's item in the block
+    place: np.ndarray       # the word's place in the item
+    weights: dict[int, list[float]]     # part of each word in an item's weight, by item number
 
 
 @dataclass
@@ -52,12 +73,17 @@ class Block:
 
     weights: np.ndarray     # inverse document frequency of each feature
     spaces: list[LatentIndex]
+    short: ShortItems
     ids: list[int]
     words: list[list[bytes]]
 
 
 def _features(words: Words) -> np.ndarray:
-    return (words.hashes(lower=True) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
+    return _as_features(words.hashes(lower=True))
+
+
+def _as_features(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
 
 
 def _item_words(text: str) -> list[bytes]:
@@ -154,19 +180,39 @@ def common_subsequence(item: list[bytes], words: list[bytes]) -> tuple[int, int]
 def is_contained(item: list[bytes], words: list[bytes]) -> float:
     """The share of an item that ``words`` hold in order, or 0 if that isn't enough.
 
-    A reworded item must also hold the answer: most of its last quarter.
+    A reworded item must also hold the answer: most of its last quarter. Items of
+    a few words can't be told from other texts when reworded.
     """
     share = common_subsequence(item, words)[0] / len(item)
     if share >= SAME:
         return share
     answer = item[-max(3, len(item) // 4):]
-    if share >= REWORDED and common_subsequence(answer, words)[0] >= 0.6 * len(answer):
+    if len(item) >= LEAST_REWORDED and share >= REWORDED and common_subsequence(answer, words)[0] >= 0.6 * len(answer):
         return share
     return 0.0
 
 
-def _candidates(words: Words, block: Block) -> Iterator[tuple[int, int, int]]:
-    """Text number, first word and item of every passage that resembles an item."""
+def _short_candidates(words: Words, hashes: np.ndarray, block: Block) -> Iterator[tuple[int, int, int, int]]:
+    """Text number, first word, end and item of every passage with a rare word of a short item."""
+    short = block.short
+    if not len(short.hashes):
+        return
+    # The features rule out most words at little cost.
+    sought = np.zeros(1 << FEATURE_BITS, bool)
+    sought[_as_features(short.hashes)] = True
+    likely = np.flatnonzero(sought[_as_features(hashes)])
+    low, high = (np.searchsorted(short.hashes, hashes[likely], side) for side in ("left", "right"))
+    for at in np.flatnonzero(high > low).tolist():
+        word = int(likely[at])
+        text = int(np.searchsorted(words.first, word, "right")) - 1
+        for k in range(low[at], high[at]):
+            item = int(short.item[k])
+            length, begin = len(block.words[item]), word - int(short.place[k])
+            yield text, begin - length // 4, begin + length + length // 4, item
+
+
+def _candidates(words: Words, hashes: np.ndarray, block: Block) -> Iterator[tuple[int, int, int, int]]:
+    """Text number, first word, end and item of the surroundings of every passage that resembles a piece."""
     counts = np.diff(words.first)
     steps = -(-counts // STEP)
     if not steps.sum():
@@ -174,7 +220,7 @@ def _candidates(words: Words, block: Block) -> Iterator[tuple[int, int, int]]:
     owner = np.repeat(np.arange(len(counts)), steps)
     number = np.arange(len(owner)) - np.repeat(np.cumsum(steps) - steps, steps)
     begins = words.first[owner] + STEP * number
-    features = _features(words)
+    features = _as_features(hashes)
     weight = block.weights[features]
     squares = np.add.reduceat(weight * weight, begins)
     joined = np.append(owner[1:] == owner[:-1], False)
@@ -190,49 +236,74 @@ def _candidates(words: Words, block: Block) -> Iterator[tuple[int, int, int]]:
         vectors = np.add.reduceat(index.basis[rows], first)
         vectors[np.diff(np.append(first, len(known))) == 0] = 0
         vectors = vectors + vectors[follow] * joined[:, None]
-        cosines = (vectors @ index.items.T) / length[:, None]
-        for passage, item in zip(*np.nonzero(cosines >= LEAST_COSINE)):
-            yield int(owner[passage]), int(number[passage]) * STEP, index.first + int(item)
-
-
-def _latent_index(items: DataFrame, rows: list, weights: np.ndarray, first: int) -> LatentIndex:
-    """The latent space of ``items``, whose collected form is ``rows``."""
-    basis = latent_basis(items, weights, len(rows))
-    batch = pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows]), pa.array([r[1] for r in rows])], ["item_id", "text"])
+        cosines = (vectors @ index.pieces.T) / length[:, None]
+        for passage, piece in zip(*np.nonzero(cosines >= LEAST_COSINE)):
+            item, begin = int(index.item[piece]), int(begins[passage])
+            yield int(owner[passage]), begin - len(block.words[item]), begin + 2 * STEP + len(block.words[item]), item
+
+
+def _pieces(number: int, item: list[bytes]) -> list[tuple[int, str]]:
+    """Equal parts of an item, of a passage's size at most if it is long; none if it is short."""
+    parts = 0 if len(item) < STEP else 1 if len(item) <= LONGEST_WHOLE else -(-len(item) // (2 * STEP))
+    return [(number, b" ".join(item[len(item) * k // parts : len(item) * (k + 1) // parts]).decode()) for k in range(parts)]
+
+
+def _short_items(items: list[list[bytes]], weights: np.ndarray) -> ShortItems:
+    """The rarest words of every short item: one more than a text may lack of it."""
+    found, parts = [], {}
+    for number, item in enumerate(items):
+        if len(item) < STEP:
+            hashes = find_words(pa.array([b" ".join(item).decode()]), LETTERS_AND_DIGITS).hashes(lower=True)
+            weight = weights[_as_features(hashes)]
+            parts[number] = (weight / weight.sum()).tolist()
+            needed = math.ceil((REWORDED if len(item) >= LEAST_REWORDED else SAME) * len(item) - 1e-9)
+            found += [(hashes[k], number, k) for k in np.argsort(-weight, kind="stable")[: len(item) - needed + 1]]
+    found.sort()
+    return ShortItems(np.array([f[0] for f in found], np.uint64), np.array([f[1] for f in found], int), np.array([f[2] for f in found], int), parts)
+
+
+def _latent_index(spark: SparkSession, pieces: list[tuple[int, str]], weights: np.ndarray) -> LatentIndex:
+    """The latent space of some pieces, given with their item numbers."""
+    basis = latent_basis(spark.createDataFrame(pieces, "item int, text string").coalesce(1), weights, len(pieces))
+    batch = pa.RecordBatch.from_arrays([pa.array([p[0] for p in pieces]), pa.array([p[1] for p in pieces])], ["item", "text"])
     used = np.flatnonzero(np.abs(basis).max(axis=1) > 1e-6)
     row = np.full(len(basis), -1)
     row[used] = np.arange(len(used))
-    return LatentIndex((basis[used] * weights[used, None]).astype(np.float32), row, _weighed_items(batch, weights) @ basis, first)
+    return LatentIndex((basis[used] * weights[used, None]).astype(np.float32), row, _weighed_items(batch, weights) @ basis, batch.column(0).to_numpy())
 
 
 def _blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Block]:
-    """The benchmark in blocks of about ``ITEMS_TOGETHER`` items each."""
+    """The benchmark in blocks of about ``PIECES_TOGETHER`` pieces each."""
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where(F.col("text").rlike("[\\p{L}0-9]"))
-    blocks = -(-items.count() // ITEMS_TOGETHER)
+    pieces = F.ceil(F.size(F.split("text", "[^\\p{L}0-9]+")) / (2 * STEP))
+    blocks = -(-(items.agg(F.sum(pieces)).first()[0] or 0) // PIECES_TOGETHER)
     weights = feature_weights(docs) if blocks else None
     for block in range(blocks):
         own = items if blocks == 1 else items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        rows = own.collect()  # about ITEMS_TOGETHER rows
-        spaces = []
-        for k in range(0, len(rows), DIMENSIONS):
-            part = rows[k : k + DIMENSIONS]
-            spaces.append(_latent_index(items.sparkSession.createDataFrame(part, items.schema).coalesce(1), part, weights, k))
+        rows = own.collect()  # about PIECES_TOGETHER pieces
         if rows:
-            yield Block(weights, spaces, [r[0] for r in rows], [_item_words(r[1]) for r in rows])
+            words = [_item_words(r[1]) for r in rows]
+            cut = [piece for number, item in enumerate(words) for piece in _pieces(number, item)]
+            spaces = [_latent_index(items.sparkSession, cut[k : k + DIMENSIONS], weights) for k in range(0, len(cut), DIMENSIONS)]
+            yield Block(weights, spaces, _short_items(words, weights), [r[0] for r in rows], words)
 
 
 def _matches(texts: pa.Array, block: Block) -> dict[tuple[int, int], float]:
     """The largest share found of each item, by text number and item number."""
     words = find_words(texts, LETTERS_AND_DIGITS)
+    hashes = words.hashes(lower=True)
     data, best = None, {}
-    for text, first, item in _candidates(words, block):
+    for text, begin, end, item in chain(_candidates(words, hashes, block), _short_candidates(words, hashes, block)):
         if best.get((text, item)) == 1:
             continue
         data = data or words.data.tobytes()
-        wanted, begin = block.words[item], int(words.first[text])
-        a = max(begin, begin + first - len(wanted))
-        b = min(int(words.first[text + 1]), begin + first + 2 * STEP + len(wanted))
+        wanted = block.words[item]
+        a, b = max(int(words.first[text]), begin), min(int(words.first[text + 1]), end)
         near = [data[x:y].lower() for x, y in zip(words.start[a:b].tolist(), words.end[a:b].tolist())]
+        if item in block.short.weights:
+            held = set(near)
+            if sum(w for word, w in zip(wanted, block.short.weights[item]) if word in held) < WEIGHTY:
+                continue
         if share := is_contained(wanted, near):
             best[text, item] = max(best.get((text, item), 0), share)
     return best
