@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duesight.llm import bpe, decontamination, fingerprints, language, secret_scan, sharding, simhash, substrings, token_files, toxicity
+from duesight.llm import bpe, decontamination, fingerprints, language, secret_scan, sharding, simhash, substrings, token_files, toxicity, vector_clusters
 from duesight.session import work_path
 
 
@@ -95,3 +95,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of each document and of an edited version, with their likeness."""
     return fingerprints.compare_with_edits(_documents(spark, data_dir))
+
+
+def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster, its distance to the centroid, and how tight the clusters are."""
+    placed, centroids = vector_clusters.cluster_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    return vector_clusters.with_inertia(placed, centroids)
