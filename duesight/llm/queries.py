@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duesight.llm import bpe, decontamination, fingerprints, language, secret_scan, sharding, simhash, substrings, token_files, toxicity, vector_clusters
+from duesight.llm import bpe, decontamination, fingerprints, language, secret_scan, sharding, shingle_join, simhash, substrings, token_files, toxicity, vector_clusters
 from duesight.session import work_path
 
 
@@ -101,3 +101,8 @@ def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's cluster, its distance to the centroid, and how tight the clusters are."""
     placed, centroids = vector_clusters.cluster_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
     return vector_clusters.with_inertia(placed, centroids)
+
+
+def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of shingles and group of similar texts of each document."""
+    return shingle_join.similar_text_groups(_documents(spark, data_dir))
