@@ -198,17 +198,19 @@ def similar_rows(matrix: DataFrame, percent: int) -> DataFrame:
     links, labels = None, spark.createDataFrame([], "node bigint, component bigint")
     pivot_round = 0
     while True:
+        # Versions of a text are closest to the one with the fewest shingles of its own. Every other round is random.
+        typical = F.struct((F.col("place") * (1 - pivot_round % 2)).alias("place"), F.xxhash64("node", F.lit(pivot_round)).alias("chance"))
         named = written(cells.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component"), "named_cells")
         columns = written(named.groupBy("shingle").agg(
             F.count(F.lit(1)).alias("rows"), F.min("label").alias("low"), F.max("label").alias("high"),
-            F.min_by(F.struct("node", "n", "place", "label"), F.xxhash64("node", F.lit(pivot_round))).alias("pivot"))
+            F.min_by(F.struct("node", "n", "place", "label", typical.alias("order")), typical).alias("pivot"))
             .where("low <> high"), "open_columns")
         large = columns.where(F.col("rows") > LARGE_COLUMN)
         # One comparison per row and round: with the first of its columns' pivots.
         proposed = (named.alias("x").join(large.select("shingle", "pivot.*").alias("y"), "shingle")
                     .where((F.col("x.label") != F.col("y.label")) & _possible("x", "y", percent))
                     .groupBy(F.col("x.node").alias("a"))
-                    .agg(F.min_by("y.node", F.xxhash64("y.node", F.lit(pivot_round))).alias("b")))
+                    .agg(F.min_by("y.node", "y.order").alias("b")))
         proposed = written(proposed, "pivot_pairs")
         found = written(_confirmed(proposed, matrix, percent), "pivot_links")
         new, tried = found.count(), proposed.count()
@@ -227,22 +229,26 @@ def similar_rows(matrix: DataFrame, percent: int) -> DataFrame:
 def _products(named: DataFrame, percent: int) -> DataFrame:
     """Pairs of rows with different labels that may be similar by their rare columns.
 
-    In each column the rows of the most frequent label are never compared with
-    each other, only with the rest.
+    A column's place bounds what two rows can share from it on. So the smaller row
+    of a similar pair holds their first shared column as early as a pair of its own
+    size needs it; other cells are only compared with smaller rows. In each column
+    the rows of the most frequent label are never compared with each other.
     """
     usual = (named.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("rows"))
              .groupBy("shingle").agg(F.max_by("label", F.struct("rows", "label")).alias("usual"), F.count(F.lit(1)).alias("labels"))
              .where("labels > 1").select("shingle", "usual"))
     marked = written(named.join(usual, "shingle").withColumn("usual", F.col("label") == F.col("usual")), "mixed_cells")
-    x, y = marked.where(~F.col("usual")).alias("x"), marked.alias("y")
+    small = marked.where(F.col("n") - F.col("place") >= _demanded(F.col("n"), F.col("n"), percent))
+    # Group 0 of the larger rows is all of them, group 1 those without the usual label.
+    x = small.withColumn("part", F.when(F.col("usual"), 1).otherwise(0)).alias("x")
+    y = marked.withColumn("part", F.explode(F.when(F.col("usual"), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1))))).alias("y")
     a, b = F.col("x.node"), F.col("y.node")
     size_a, size_b = F.col("x.n"), F.col("y.n")
-    fits = (100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b))
-    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label")) & fits
-                 & (F.col("y.usual") | (a < b)))
+    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") == F.col("y.part")) & (F.col("x.label") != F.col("y.label"))
+                 & ((size_a < size_b) | ((size_a == size_b) & (a < b))) & _possible("x", "y", percent))
     left = F.least(size_a - F.col("x.place"), size_b - F.col("y.place"))
-    # After the last shared column, the smaller remainder bounds what may follow.
-    return (met.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"), left.alias("left"), _demanded(size_a, size_b, percent).alias("demanded"))
+    # What the rows may share from their last column here on is bounded by the smaller remainder.
+    return (met.select(a.alias("a"), b.alias("b"), left.alias("left"), _demanded(size_a, size_b, percent).alias("demanded"))
             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.min("left").alias("left"), F.first("demanded").alias("demanded"))
             .where("shared - 1 + left >= demanded").select("a", "b"))
 
