@@ -18,12 +18,17 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from duesight.llm.word_arrays import text_slices
+
 #: How byte-level vocabularies split text before merging.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-#: Chunks remembered per Python worker, some 250 bytes each.
-REMEMBERED = 800_000
+#: Memory for chunks of text whose ids a Python worker remembers.
+REMEMBERED_BYTES = 112 << 20
+
+#: Bytes of text whose results are handed over at a time.
+BATCH_BYTES = 4 << 20
 
 #: White space of Unicode, which the pattern's \\s means.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -118,8 +123,9 @@ class BytePairCodec:
     def encode(self, text: str) -> list[int]:
         """Ids of a text; a special token's own string becomes its id."""
         merged = self._merged
-        if len(merged) > REMEMBERED:
+        if merged.held > REMEMBERED_BYTES:
             merged.clear()
+            merged.held = 0
         out: list[int] = []
         for part in self._split.split(text) if self._split else [text]:
             if part in self.special:
@@ -139,14 +145,18 @@ class _Merged(dict):
     def __init__(self, start: list[int], merges: dict[int, int]) -> None:
         super().__init__()
         self._start, self._merges = start, merges
+        self._ids = list(range(1 << 17))  # one object per id, which all chunks share
+        self.held = 0
 
     def __missing__(self, chunk: str) -> tuple[int, ...]:
         ids: list[int] = []
         for piece in PIECES.findall(chunk):
             ids += merge_pairs([self._start[b] for b in piece.encode()], self._merges)
+        found = tuple(map(self._ids.__getitem__, ids))
         if len(chunk) <= 64:
-            self[chunk] = tuple(ids)
-        return tuple(ids)
+            self[chunk] = found
+            self.held += chunk.__sizeof__() + found.__sizeof__() + 40  # and its place in the table
+        return found
 
 
 @lru_cache(maxsize=2)
@@ -179,10 +189,10 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_column: str = "doc_id",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(shared.value)
         decimal = [str(i) for i in range(max(own.pieces) + 1)]
-        for batch in batches:
+        for batch, texts in (part for whole in batches for part in text_slices(whole, text_column, BATCH_BYTES)):
             rows, kept = [], []
-            for text in batch.column(1):
-                found = own.encode(text.as_py() or "")
+            for text in texts:
+                found = own.encode(text.as_py())
                 rows.append((len(found), sha256(",".join(map(decimal.__getitem__, found)).encode()).hexdigest(),
                              sha256(own.decode(found).encode()).hexdigest()))
                 if ids:
