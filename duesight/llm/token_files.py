@@ -25,7 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from duesight.llm.bpe import CHUNKS, REMEMBERED
+from duesight.llm.bpe import CHUNKS
+
+#: Words remembered per Python worker with their ids.
+REMEMBERED = 800_000
 
 BLOCK = 2048
 #: Blocks coded side by side; their tables take about 10 kB each.
