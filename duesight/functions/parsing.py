@@ -50,3 +50,8 @@ def ledger_day(raw: Column) -> Column:
 def ledger_amount(raw: Column, money: str = MONEY) -> Column:
     """A plain decimal number as money; thousands separators give null."""
     return F.when(raw.rlike(AMOUNT_PATTERN), raw.try_cast(money))
+
+
+def reaches(raw: Column, least: float) -> Column:
+    """Whether a plain decimal number, before any rounding, is at least ``least``."""
+    return F.when(raw.rlike(AMOUNT_PATTERN), raw.try_cast("decimal(38,10)") >= F.lit(least))

@@ -19,6 +19,8 @@ shared checkpoint folder every few rounds so lineage stays short.
   boosting: a tree is fitted to ``-g/h`` with weight ``h``, and each leaf
   gets ``rate * clip(-sum g / (sum h + lambda), max_delta_step)``, computed
   with one ``groupBy`` over the leaf index.
+* ``GradientBoostingClassifier`` - trees fitted to the negative gradient of the
+  logistic or exponential loss, with a Newton step per leaf.
 * ``AdaBoostRegressor`` - AdaBoost.R2 with linear loss; predicts the
   weighted median of the members.
 """
@@ -68,19 +70,26 @@ class _EnsembleParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSeed):
                          typeConverter=TypeConverters.toFloat)
     minInstancesPerNode = Param(Params._dummy(), "minInstancesPerNode", "minimum rows per leaf",
                                 typeConverter=TypeConverters.toInt)
+    minWeightFractionPerNode = Param(Params._dummy(), "minWeightFractionPerNode", "minimum share of the weight per leaf",
+                                     typeConverter=TypeConverters.toFloat)
     impurity = Param(Params._dummy(), "impurity", "split criterion of member trees",
                      typeConverter=TypeConverters.toString)
+    lossType = Param(Params._dummy(), "lossType", "loss of boosted classifiers: logistic or exponential",
+                     typeConverter=TypeConverters.toString)
 
     def __init__(self):
         super().__init__()
         self._setDefault(numMembers=8, maxDepth=5, learningRate=1.0, samplingRatio=1.0,
                          regLambda=1.0, maxDeltaStep=0.0, minInstancesPerNode=1,
-                         impurity="gini", seed=42, featuresCol="features", labelCol="label",
+                         minWeightFractionPerNode=0.0, lossType="logistic", impurity="gini", seed=42, featuresCol="features", labelCol="label",
                          predictionCol="prediction")
 
     def _p(self, name):
         return self.getOrDefault(getattr(self, name))
 
+    def getMaxDepth(self) -> int:
+        return self._p("maxDepth")
+
 
 class _Ensemble(Estimator, _EnsembleParams):
     def __init__(self, **kwargs):
@@ -94,7 +103,8 @@ class _Ensemble(Estimator, _EnsembleParams):
 
     def _tree(self, classifier: bool, weighted: bool = False, seed_offset: int = 0, sqrt: bool = False):
         common = dict(featuresCol="features", labelCol="label", maxDepth=self._p("maxDepth"),
-                      minInstancesPerNode=self._p("minInstancesPerNode"), seed=self._p("seed") + seed_offset)
+                      minInstancesPerNode=self._p("minInstancesPerNode"), seed=self._p("seed") + seed_offset,
+                      minWeightFractionPerNode=self._p("minWeightFractionPerNode"))
         if weighted:
             common["weightCol"] = "w"
         if sqrt:
@@ -208,22 +218,30 @@ class _NewtonBoost(_Ensemble):
             return p - y, F.greatest(p * (F.lit(1.0) - p), F.lit(EPS))
         return margin - y, F.lit(1.0)
 
+    def _base(self, df: DataFrame) -> float:
+        return 0.0 if self.classifier else 0.5
+
+    def _target(self, step: DataFrame) -> DataFrame:
+        """Add what a tree is fitted to, ``_z``, and the rows' weights, ``w``."""
+        return step.withColumn("w", F.col("_h")).withColumn("_z", -F.col("_g") / F.col("_h"))
+
     def _fit(self, dataset):
         df = self._train_frame(dataset)
-        base = 0.0 if self.classifier else 0.5
+        base = self._base(df)
         rate, lam, mds = self._p("learningRate"), self._p("regLambda"), self._p("maxDeltaStep")
         cur = df.withColumn("_m", F.lit(base))
         members, leaves = [], []
         for i in range(self._p("numMembers")):
             g, h = self._grad(F.col("_m"))
-            step = cur.withColumn("_g", g).withColumn("w", h).withColumn("_z", -F.col("_g") / F.col("w"))
+            step = self._target(cur.withColumn("_g", g).withColumn("_h", h))
             tree = DecisionTreeRegressor(featuresCol="features", labelCol="_z", weightCol="w",
                                          maxDepth=self._p("maxDepth"),
                                          minInstancesPerNode=self._p("minInstancesPerNode"),
+                                         minWeightFractionPerNode=self._p("minWeightFractionPerNode"),
                                          seed=self._p("seed") + i, leafCol="_leaf").fit(step)
             placed = tree.setPredictionCol("").transform(step)
             # One row per leaf: at most 2^depth rows reach the driver.
-            sums = placed.groupBy("_leaf").agg(F.sum("_g").alias("g"), F.sum("w").alias("h")).collect()
+            sums = placed.groupBy("_leaf").agg(F.sum("_g").alias("g"), F.sum("_h").alias("h")).collect()
             values = {}
             for r in sums:
                 v = -r["g"] / (r["h"] + lam)
@@ -248,6 +266,37 @@ class NewtonBoostRegressor(_NewtonBoost):
     classifier = False
 
 
+class GradientBoostingClassifier(_NewtonBoost):
+    """Gradient boosting with logistic or exponential loss.
+
+    A tree is fitted to the loss's negative gradient and each leaf takes one Newton
+    step, ``rate * -sum g / sum h``. Boosting starts from the constant of least loss.
+    """
+
+    classifier = True
+
+    def _base(self, df: DataFrame) -> float:
+        late = df.agg(F.avg("label")).first()[0] or 0.0
+        late = min(max(late, EPS), 1 - EPS)
+        return math.log(late / (1 - late)) * (0.5 if self._exponential() else 1.0)
+
+    def _exponential(self) -> bool:
+        loss = self._p("lossType")
+        if loss not in ("logistic", "exponential"):
+            raise ValueError(f"lossType must be logistic or exponential, not {loss!r}")
+        return loss == "exponential"
+
+    def _grad(self, margin: Column):
+        if not self._exponential():
+            return super()._grad(margin)
+        sign = 2 * F.col("label") - 1
+        loss = F.exp(-sign * margin)
+        return -sign * loss, loss
+
+    def _target(self, step: DataFrame) -> DataFrame:
+        return step.withColumn("w", F.lit(1.0)).withColumn("_z", -F.col("_g"))
+
+
 class AdaBoostRegressor(_Ensemble):
     def _fit(self, dataset):
         df = self._train_frame(dataset)

@@ -1,6 +1,6 @@
 """The estimator catalogue: each name maps to a configured Spark estimator.
 
-MLlib grows every tree. Forests, bagging and gradient boosting are MLlib's
+MLlib grows every tree. Forests, bagging and boosted regression are MLlib's
 own estimators; the resampling and boosting variants MLlib lacks are the
 loops in ``duesight.ml.ensembles``. All take the member count, depth,
 learning rate and seed as parameters.
@@ -11,7 +11,7 @@ from __future__ import annotations
 import ast
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from duesight.ml import ensembles
@@ -43,8 +43,8 @@ def _bagging_classifier(members=16, depth=8, seed=42):
 
 
 def _gbt_classifier(members=16, depth=3, rate=0.1, seed=42):
-    return GBTClassifier(featuresCol=FEATURES, labelCol=LABEL, maxIter=members, maxDepth=depth,
-                         stepSize=rate, lossType="logistic", seed=seed)
+    return ensembles.GradientBoostingClassifier(featuresCol=FEATURES, labelCol=LABEL, numMembers=members, maxDepth=depth,
+                                                learningRate=rate, regLambda=0.0, seed=seed)
 
 
 def _rf_regressor(members=16, depth=8, seed=42):
@@ -104,3 +104,12 @@ def make(name: str, tuned: dict[str, str] | None = None, **params):
             value = text
         estimator.set(estimator.getParam(key), value)
     return estimator
+
+
+def reported_parameters(model, names: list[str]) -> list[tuple[str, str]]:
+    """The values that a fitted model itself reports for parameter names, as text."""
+    def value(name: str):
+        if name in ("numTrees", "numMembers", "maxIter"):
+            return len(model.members if name == "numMembers" else model.trees)
+        return model.getOrDefault(model.getParam(name))
+    return [(name, str(value(name))) for name in names]

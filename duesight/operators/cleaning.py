@@ -17,11 +17,13 @@ from a single scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duesight.functions.parsing import (
-    account_number, blank, document_number, ledger_amount, ledger_day,
+    account_number, blank, document_number, ledger_amount, ledger_day, reaches,
 )
 
 INVOICE_TYPE = "FI-InvoicedDocument"
@@ -61,7 +63,7 @@ def tag_lines(raw: DataFrame, invoice_type: str = INVOICE_TYPE,
     type_ok = F.coalesce(F.col("TransactionType") == F.lit(invoice_type), F.lit(False))
     final_ok = ((F.col("p_DocumentDate") < F.col("p_DueDate"))
                 & (F.col("p_DocumentDate") < F.col("p_ClearingDate"))
-                & (F.col("p_InvoicedAmount") >= F.lit(min_amount)))
+                & reaches(F.col("InvoicedAmount"), min_amount))
     return (df.withColumn("is_type", type_ok)
               .withColumn("is_complete", F.col("is_type") & complete)
               .withColumn("is_parsed", F.col("is_complete") & parsed_ok)
@@ -92,11 +94,12 @@ def unpaid_invoices(raw: DataFrame, invoice_type: str = INVOICE_TYPE, min_amount
 
 
 def cleaning_funnel(raw: DataFrame, invoice_type: str = INVOICE_TYPE,
-                    min_amount: float = MIN_AMOUNT, total_label: str = "all") -> DataFrame:
+                    min_amount: float = MIN_AMOUNT, total_label: str = "all", shards: Sequence[str] = ()) -> DataFrame:
     """Rows surviving each cleaning step per shard, plus a total row.
 
     One aggregation pass: ``rollup`` gives the per-shard rows and the grand
-    total together, with partial aggregation before the shuffle.
+    total together, with partial aggregation before the shuffle. Each of ``shards``
+    has a row even if it is empty, and so has the total.
     """
     tagged = tag_lines(raw, invoice_type, min_amount)
     out = (tagged.rollup("Shard")
@@ -105,8 +108,11 @@ def cleaning_funnel(raw: DataFrame, invoice_type: str = INVOICE_TYPE,
                 F.count_if(F.col("is_complete")).alias("CompleteRows"),
                 F.count_if(F.col("is_parsed")).alias("ParsedRows"),
                 F.count_if(F.col("is_final")).alias("FinalRows")))
-    return out.select(F.coalesce(F.col("Shard"), F.lit(total_label)).alias("Shard"),
-                      "RawRows", "TypeRows", "CompleteRows", "ParsedRows", "FinalRows")
+    counts = ["RawRows", "TypeRows", "CompleteRows", "ParsedRows", "FinalRows"]
+    out = out.select(F.coalesce(F.col("Shard"), F.lit(total_label)).alias("Shard"), *counts)
+    none = raw.sparkSession.createDataFrame([(name,) for name in (*shards, total_label)], "Shard string")
+    none = none.select("Shard", *[F.lit(0).cast("bigint").alias(c) for c in counts])
+    return out.unionByName(none).groupBy("Shard").agg(*[F.max(c).alias(c) for c in counts])
 
 
 def quarantined_lines(raw: DataFrame, invoice_type: str = INVOICE_TYPE) -> DataFrame:

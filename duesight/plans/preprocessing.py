@@ -91,7 +91,7 @@ def clean_ledger_invoices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cleaning_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.cleaning_funnel(raw_ledger(spark, base_dir))
+    return cleaning.cleaning_funnel(raw_ledger(spark, base_dir), shards=LEDGER_SHARDS)
 
 
 def quarantined_ledger_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -171,7 +171,7 @@ def run_ledger_cleaning(spark: SparkSession, base_dir: str, out_dir: str) -> Dat
 
 def written_funnel(spark: SparkSession, base_dir: str, stages: str) -> DataFrame:
     """The cleaning funnel kept in the stage folder ``stages``, written if absent."""
-    return resumable_stage(spark, f"{stages}/funnel", lambda: cleaning.cleaning_funnel(raw_ledger(spark, base_dir)), order_by=("Shard",))
+    return resumable_stage(spark, f"{stages}/funnel", lambda: cleaning.cleaning_funnel(raw_ledger(spark, base_dir), shards=LEDGER_SHARDS), order_by=("Shard",))
 
 
 def run_preprocessing(spark: SparkSession, base_dir: str, out_dir: str,

@@ -19,12 +19,15 @@ from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duesight.ml import estimators
+from duesight.ml.forests import part_predictions
 from duesight.ml.scaling import RobustScaler
 from duesight.operators import datasets as ds
 from duesight.operators import metrics, sampling
@@ -39,8 +42,10 @@ DEFAULT_ESTIMATOR = {1: "random_forest_classifier", 2: "random_forest_classifier
                      3: "random_forest_regressor"}
 #: Forests that a search compares: the default size, smaller and much larger ones.
 FOREST_GRID = {"numTrees": [4, 8, 16, 32, 64, 128, 256, 512], "maxDepth": [4, 6, 8]}
-#: Folds fitted at the same time in cross-validation.
+#: Models fitted at the same time in cross-validation and searches.
 PARALLEL_FITS = 4
+#: Memory for split statistics in a search; more lets large forests grow in fewer passes.
+SEARCH_MEMORY_MB = 1024
 
 
 def task_data(spark: SparkSession, base_dir: str, task: int, features=None) -> DataFrame:
@@ -143,7 +148,7 @@ def train_task(spark: SparkSession, base_dir: str, task: int, estimator_name: st
     model.write().overwrite().save(model_dir)
     out = _prediction_rows(predict(model, held))
     if results_dir is not None:
-        _report(out, task, estimator_name, "validation", results_dir)
+        report(out, task, estimator_name, "validation", results_dir)
     return out
 
 
@@ -155,7 +160,7 @@ def score_task(spark: SparkSession, base_dir: str, task: int, model_dir: str,
     test = task_data(spark, base_dir, task).where(F.col("Split") == "test")
     out = _prediction_rows(predict(model, test))
     if results_dir is not None:
-        _report(out, task, estimator_name, "test", results_dir)
+        report(out, task, estimator_name, "test", results_dir)
     if predictions_dir is not None:
         (out.select(F.lit(task).alias("Task"), F.lit(estimator_name).alias("Estimator"),
                     F.lit("test").alias("Split"), *out.columns)
@@ -163,7 +168,7 @@ def score_task(spark: SparkSession, base_dir: str, task: int, model_dir: str,
     return out
 
 
-def _report(out: DataFrame, task: int, estimator: str, split: str, results_dir: str) -> None:
+def report(out: DataFrame, task: int, estimator: str, split: str, results_dir: str) -> None:
     tagged = out.select(F.lit(task).alias("Task"), F.lit(estimator).alias("Estimator"),
                         F.lit(split).alias("Split"), *out.columns)
     write_partitioned_results(evaluation_metrics(tagged), results_dir, ("Task", "Estimator", "Split"))
@@ -203,7 +208,8 @@ def refit_on_full_train(spark: SparkSession, base_dir: str) -> DataFrame:
         root = work_path(spark, f"refit{task}", fresh=True)
         data = task_data(spark, base_dir, task)
         train = data.where(F.col("Split") == "train")
-        model = fit_pipeline(train, task, DEFAULT_ESTIMATOR[task], ds.task_features(task))
+        tuned = tuned_parameters(spark, tuned_folder(spark, base_dir), task, DEFAULT_ESTIMATOR[task])
+        model = fit_pipeline(train, task, DEFAULT_ESTIMATOR[task], ds.task_features(task), tuned=tuned)
         model.write().overwrite().save(f"{root}/model")
         out = predict(model, data.where(F.col("Split") == "test"))
         parts.append(out.select(F.lit(task).alias("Task"), *KEY, "Label", "Prediction"))
@@ -266,13 +272,58 @@ def _holdout(train: DataFrame, task: int) -> DataFrame:
     return sampling.shuffle_holdout(train, KEY)
 
 
-def _holdout_score(task: int, scored: DataFrame) -> float:
-    """Macro F1 for classification, negative MSE for regression."""
+def holdout_scores(task: int, scored: DataFrame) -> dict[int, float]:
+    """Macro F1 for classification, negative MSE for regression, of each ``Candidate``."""
     if ds.is_classification(task):
-        rep = metrics.headline_classification(scored.withColumn("_g", F.lit(0)), ["_g"]).collect()
-        return float(rep[0]["macro_f1"])
-    err = metrics.regression_error(scored.withColumn("_g", F.lit(0)), ["_g"]).collect()
-    return float(err[0]["NegMse"])
+        return {r["Candidate"]: float(r["macro_f1"]) for r in metrics.headline_classification(scored, ["Candidate"]).collect()}
+    return {r["Candidate"]: float(r["NegMse"]) for r in metrics.regression_error(scored, ["Candidate"]).collect()}
+
+
+def parameter_maps(estimator, grid: dict | None) -> list[dict]:
+    """All combinations of a grid of parameter names and values, the estimator's defaults first.
+
+    A name that the estimator lacks is an error.
+    """
+    unknown = [name for name in grid or {} if not estimator.hasParam(name)]
+    if unknown:
+        raise ValueError(f"{type(estimator).__name__} has no parameter {', '.join(map(repr, unknown))}")
+    builder = ParamGridBuilder()
+    for name, values in (grid or {}).items():
+        builder = builder.addGrid(estimator.getParam(name), values)
+    maps = builder.build() if grid else [{}]
+    defaults = [m for m in maps if all(estimator.getOrDefault(p) == v for p, v in m.items())] or [{}]
+    return defaults + [m for m in maps if m not in defaults]
+
+
+def _candidate_scores(task: int, estimator, maps: list[dict], fit_rows: DataFrame, held: DataFrame) -> dict[int, float]:
+    """The holdout score of every parameter map, by its place in ``maps``.
+
+    Maps that differ in a forest's size only share one forest of the largest size,
+    whose first trees stand for the smaller ones.
+    """
+    forest = isinstance(estimator, (RandomForestClassifier, RandomForestRegressor))
+    groups: dict[tuple, dict[int, int]] = {}
+    for index, chosen in enumerate(maps):
+        rest = tuple(sorted((p.name, v) for p, v in chosen.items() if not (forest and p.name == "numTrees")))
+        size = chosen.get(estimator.numTrees, estimator.getNumTrees()) if forest else index
+        groups.setdefault(rest, {})[index] = size
+
+    def score(group: dict[int, int]) -> dict[int, float]:
+        if not forest:
+            (index,) = group
+            scored = estimator.copy(maps[index]).fit(fit_rows).transform(held)
+            return holdout_scores(task, scored.select(F.lit(index).alias("Candidate"), "Label", F.col("prediction").alias("Prediction")))
+        sizes = sorted(set(group.values()))
+        largest = {**maps[next(iter(group))], estimator.numTrees: sizes[-1], estimator.maxMemoryInMB: SEARCH_MEMORY_MB}
+        scored = part_predictions(estimator.copy(largest).fit(fit_rows), held.select("Label", estimators.FEATURES), sizes)
+        found = holdout_scores(task, scored.select("Label", F.posexplode("predictions").alias("Candidate", "Prediction")))
+        return {index: found[sizes.index(size)] for index, size in group.items()}
+
+    # Without a size to share, equal settings must still be separate candidates.
+    parts = list(groups.values()) if forest else [{i: i} for i in range(len(maps))]
+    with ThreadPool(PARALLEL_FITS) as pool:
+        found = pool.map(inheritable_thread_target(fit_rows.sparkSession)(score), parts)
+    return {index: value for part in found for index, value in part.items()}
 
 
 def grid_search_task(spark: SparkSession, base_dir: str, task: int, estimator_name: str,
@@ -281,9 +332,10 @@ def grid_search_task(spark: SparkSession, base_dir: str, task: int, estimator_na
 
     The estimator's defaults are always the first candidate, also if the grid lacks
     them. Ties go to the first, so only parameters that beat the defaults replace them.
-    The estimator's ``fitMultiple`` fits all candidates over one cached,
-    scaled and assembled training frame.
+    All candidates are fitted over one cached, scaled and assembled training frame.
     """
+    est = estimators.make(estimator_name)
+    maps = parameter_maps(est, grid)
     train = task_data(spark, base_dir, task).where(F.col("Split") == "train")
     feats = ds.task_features(task)
     split = _holdout(train, task).persist()
@@ -294,20 +346,11 @@ def grid_search_task(spark: SparkSession, base_dir: str, task: int, estimator_na
     assembler = VectorAssembler(inputCols=feats, outputCol=estimators.FEATURES)
     prep = _with_weights(assembler.transform(scaler.transform(fit_rows)), spec).persist()
     held_prep = assembler.transform(scaler.transform(held)).persist()
-    est = estimators.make(estimator_name)
-    builder = ParamGridBuilder()
-    for name, values in (grid or {}).items():
-        builder = builder.addGrid(est.getParam(name), values)
-    maps = builder.build() if grid else [{}]
-    defaults = [m for m in maps if all(est.getOrDefault(p) == v for p, v in m.items())] or [{}]
-    maps = defaults + [m for m in maps if m not in defaults]
-    rows = []
-    for index, model in est.fitMultiple(prep, maps):
-        scored = model.transform(held_prep).select("Label", F.col("prediction").alias("Prediction"))
-        params = [(p.name, str(v)) for p, v in sorted(maps[index].items(), key=lambda kv: kv[0].name)]
-        rows.append((task, estimator_name, index, params, _holdout_score(task, scored)))
-    prep.unpersist()
-    held_prep.unpersist()
+    scores = _candidate_scores(task, est, maps, prep, held_prep)
+    for frame in (prep, held_prep, split):
+        frame.unpersist()
+    rows = [(task, estimator_name, index, [(p.name, str(v)) for p, v in sorted(chosen.items(), key=lambda kv: kv[0].name)], scores[index])
+            for index, chosen in enumerate(maps)]
     out = spark.createDataFrame(
         rows, "Task int, Estimator string, Candidate int, "
               "Params array<struct<name:string,value:string>>, Score double")
