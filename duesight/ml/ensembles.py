@@ -6,6 +6,9 @@ update a weight column and keep a few numbers per round on the driver. The
 training frame is cached, and the weight column is checkpointed to the
 shared checkpoint folder every few rounds so lineage stays short.
 
+Samples are drawn by a hash of each row, the seed and the round, so they don't
+depend on how rows are partitioned.
+
 * ``BalancedBaggingClassifier`` - each member on its own bootstrap sample
   whose majority class is randomly undersampled; mean member probability.
 * ``BalancedRandomForestClassifier`` - as above with a class-balanced
@@ -42,10 +45,15 @@ from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duesight.operators import sampling
 from duesight.session import checkpoint_root
 
 EPS = 1e-6
 CHECKPOINT_EVERY = 4
+#: Hash of a training row's columns, by which it is sampled. Equal rows are drawn alike.
+ROW = "_row"
+#: Chances that a row is drawn at most 0, 1, 2, ... times in a bootstrap sample of a large table.
+BOOTSTRAP_CHANCES = [sum(math.exp(-1) / math.factorial(k) for k in range(n + 1)) for n in range(12)]
 
 _MEMBER_CLASSES = {
     "DecisionTreeClassificationModel": DecisionTreeClassificationModel,
@@ -98,7 +106,8 @@ class _Ensemble(Estimator, _EnsembleParams):
 
     def _train_frame(self, dataset: DataFrame) -> DataFrame:
         df = dataset.select(F.col(self.getFeaturesCol()).alias("features"),
-                            F.col(self.getLabelCol()).cast("double").alias("label"))
+                            F.col(self.getLabelCol()).cast("double").alias("label"),
+                            F.xxhash64(*dataset.columns).alias(ROW))
         return df.persist()
 
     def _tree(self, classifier: bool, weighted: bool = False, seed_offset: int = 0, sqrt: bool = False):
@@ -121,19 +130,17 @@ class _Ensemble(Estimator, _EnsembleParams):
         return self._copyValues(m)
 
 
-def _class_counts(df: DataFrame) -> dict:
-    return {r["label"]: r["count"] for r in df.groupBy("label").count().collect()}
+def bootstrap(df: DataFrame, seed: int) -> DataFrame:
+    """Rows drawn with replacement: each stays 0, 1, 2, ... times; ``_copy`` numbers its copies."""
+    chance = sampling.hash_rank(seed, 0, [ROW]) / F.lit(float(1 << sampling.HASH_BITS))
+    copies = sum(((chance >= p).cast("int") for p in BOOTSTRAP_CHANCES), F.lit(0))
+    return df.withColumn("_copies", copies).where("_copies > 0").select(*df.columns, F.explode(F.expr("sequence(1, _copies)")).alias("_copy"))
 
 
-def _undersample(df: DataFrame, ratio: float, seed: int) -> DataFrame:
-    """Bernoulli undersample of the majority class to about ``minority / ratio`` rows."""
-    counts = _class_counts(df)
-    if len(counts) < 2:
-        return df
-    minority = min(counts, key=lambda c: (counts[c], -c))
-    m = counts[minority]
-    fractions = {c: (1.0 if c == minority else min(1.0, (m / ratio) / counts[c])) for c in counts}
-    return df.sampleBy("label", fractions, seed)
+def undersample(df: DataFrame, ratio: float, seed: int) -> DataFrame:
+    """All minority rows and exactly ``floor(minority / ratio)`` majority rows, if there are as many."""
+    keys = [c for c in (ROW, "_copy") if c in df.columns]
+    return sampling.random_undersample(df, keys, ratio, "label", seed=seed)
 
 
 def _checkpointed(df: DataFrame, round_no: int) -> DataFrame:
@@ -155,8 +162,8 @@ class BalancedBaggingClassifier(_Ensemble):
         df = self._train_frame(dataset)
         members = []
         for i in range(self._p("numMembers")):
-            boot = df.sample(withReplacement=True, fraction=1.0, seed=self._p("seed") + i)
-            sample = _undersample(boot, self._p("samplingRatio"), self._p("seed") + 1000 + i)
+            boot = bootstrap(df, self._p("seed") + i)
+            sample = undersample(boot, self._p("samplingRatio"), self._p("seed") + 1000 + i)
             members.append(self._tree(True, seed_offset=i).fit(sample))
         df.unpersist()
         return self._model("mean_proba", members)
@@ -167,8 +174,8 @@ class BalancedRandomForestClassifier(_Ensemble):
         df = self._train_frame(dataset)
         members = []
         for i in range(self._p("numMembers")):
-            sample = _undersample(df, self._p("samplingRatio"), self._p("seed") + 1000 + i)
-            boot = sample.sample(withReplacement=True, fraction=1.0, seed=self._p("seed") + i)
+            sample = undersample(df, self._p("samplingRatio"), self._p("seed") + 1000 + i)
+            boot = bootstrap(sample, self._p("seed") + i)
             members.append(self._tree(True, seed_offset=i, sqrt=True).fit(boot))
         df.unpersist()
         return self._model("mean_proba", members)
@@ -191,7 +198,7 @@ class AdaBoostClassifier(_Ensemble):
         for i in range(self._p("numMembers")):
             fit_on = cur
             if self.undersample:
-                fit_on = _undersample(cur, self._p("samplingRatio"), self._p("seed") + 1000 + i)
+                fit_on = undersample(cur, self._p("samplingRatio"), self._p("seed") + 1000 + i)
             tree = self._tree(True, weighted=True, seed_offset=i).fit(fit_on)
             scored = _positive_probability(tree, cur, "_p")
             y = F.when(F.col("label") > 0.5, F.lit(1.0)).otherwise(F.lit(-1.0))

@@ -74,6 +74,11 @@ def fit_pipeline(train: DataFrame, task: int, estimator_name: str, features: Seq
     return PipelineModel(stages=[scaler, assembler, model])
 
 
+def model_features(model: PipelineModel) -> list[str]:
+    """The features that a task model was fitted on, in its own order."""
+    return list(model.stages[1].getInputCols())
+
+
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Apply a task model; returns the input columns plus ``Prediction``."""
     out = model.transform(rows)
@@ -122,6 +127,24 @@ def tuned_parameters(spark: SparkSession, tuned_dir: str, task: int, estimator_n
     return {p["name"]: p["value"] for p in stored["Params"]} if stored else None
 
 
+def selection_folder(spark: SparkSession, base_dir: str) -> str:
+    """Where feature selection over ``base_dir`` keeps its lists."""
+    return work_path(spark, "selected_features", hashlib.sha256(base_dir.encode()).hexdigest()[:16])
+
+
+def store_selected_features(table: DataFrame, selected_dir: str) -> None:
+    """Store the kept features of a selection's tasks; lists of other tasks stay as they are."""
+    kept = table.where("Kept").groupBy("Task").agg(F.sort_array(F.collect_list("Feature")).alias("Features"))
+    write_partitioned_results(kept, selected_dir, ("Task",))
+
+
+def selected_features(spark: SparkSession, selected_dir: str, task: int) -> list[str] | None:
+    """The stored feature list of a task in ascending order; None if there is none."""
+    if not path_exists(spark, f"{selected_dir}/Task={task}"):
+        return None
+    return list(spark.read.parquet(f"{selected_dir}/Task={task}").first()["Features"])
+
+
 def with_folds(train: DataFrame, task: int, n_splits: int = 10, n_repeats: int = 3,
                seed: int = SEED) -> DataFrame:
     label = "Label" if ds.is_classification(task) else None
@@ -130,20 +153,22 @@ def with_folds(train: DataFrame, task: int, n_splits: int = 10, n_repeats: int =
 
 def train_task(spark: SparkSession, base_dir: str, task: int, estimator_name: str,
                model_dir: str, results_dir: str | None = None, tuned_dir: str | None = None,
-               **params) -> DataFrame:
+               selected_dir: str | None = None, **params) -> DataFrame:
     """Fit on nine folds (all but fold 0 of repeat 0), report on the held-out
     fold, save the model with its scaler; returns the held-out predictions.
 
     Parameters that a search stored in ``tuned_dir`` for the task and estimator
-    replace the defaults and ``params``.
+    replace the defaults and ``params``. Features that a selection stored in
+    ``selected_dir`` for the task replace its usual ones.
     """
     tuned = tuned_parameters(spark, tuned_dir, task, estimator_name) if tuned_dir else None
-    data = task_data(spark, base_dir, task).persist()
+    features = (selected_features(spark, selected_dir, task) if selected_dir else None) or ds.task_features(task)
+    data = task_data(spark, base_dir, task, features).persist()
     train = data.where(F.col("Split") == "train")
     folds = with_folds(train, task).where(F.col("Repeat") == 0).persist()
     fit_rows = folds.where(F.col("Fold") != 0).drop("Repeat", "Fold")
     held = folds.where(F.col("Fold") == 0).drop("Repeat", "Fold")
-    model = fit_pipeline(train, task, estimator_name, ds.task_features(task), fit_rows=fit_rows,
+    model = fit_pipeline(train, task, estimator_name, features, fit_rows=fit_rows,
                          tuned=tuned, **params)
     model.write().overwrite().save(model_dir)
     out = _prediction_rows(predict(model, held))
@@ -157,7 +182,7 @@ def score_task(spark: SparkSession, base_dir: str, task: int, model_dir: str,
                predictions_dir: str | None = None) -> DataFrame:
     """Load a saved task model, predict the test month and report."""
     model = PipelineModel.load(model_dir)
-    test = task_data(spark, base_dir, task).where(F.col("Split") == "test")
+    test = task_data(spark, base_dir, task, model_features(model)).where(F.col("Split") == "test")
     out = _prediction_rows(predict(model, test))
     if results_dir is not None:
         report(out, task, estimator_name, "test", results_dir)
@@ -421,12 +446,12 @@ def recursive_feature_elimination_task(spark: SparkSession, base_dir: str, task:
 
 
 def recursive_feature_elimination(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feature subsets of all three tasks; writes the kept lists and score curves."""
+    """Feature subsets of all three tasks; stores the kept lists for training and writes the score curves."""
     root = work_path(spark, "feature_selection", fresh=True)
     parts = []
     for task in ds.TASKS:
         table, curve = recursive_feature_elimination_task(spark, base_dir, task)
-        table.where("Kept").select("Task", "Feature").write.mode("overwrite").parquet(f"{root}/kept{task}")
+        store_selected_features(table, selection_folder(spark, base_dir))
         spark.createDataFrame([(task, c, s) for c, s in curve], "Task int, Features int, Score double"
                               ).write.mode("overwrite").parquet(f"{root}/curve{task}")
         parts.append(table)
