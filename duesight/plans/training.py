@@ -445,12 +445,22 @@ def recursive_feature_elimination_task(spark: SparkSession, base_dir: str, task:
     return out, curve
 
 
+def feature_selections(spark: SparkSession, base_dir: str) -> dict[int, tuple[DataFrame, list]]:
+    """The feature table and score curve of every task, whose many short fits run side by side."""
+    model_table(spark, base_dir)  # written before the tasks share it
+
+    def select(task: int) -> tuple[DataFrame, list]:
+        return recursive_feature_elimination_task(spark, base_dir, task)
+
+    with ThreadPool(PARALLEL_FITS) as pool:
+        return dict(zip(ds.TASKS, pool.map(inheritable_thread_target(spark)(select), ds.TASKS)))
+
+
 def recursive_feature_elimination(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature subsets of all three tasks; stores the kept lists for training and writes the score curves."""
     root = work_path(spark, "feature_selection", fresh=True)
     parts = []
-    for task in ds.TASKS:
-        table, curve = recursive_feature_elimination_task(spark, base_dir, task)
+    for task, (table, curve) in feature_selections(spark, base_dir).items():
         store_selected_features(table, selection_folder(spark, base_dir))
         spark.createDataFrame([(task, c, s) for c, s in curve], "Task int, Features int, Score double"
                               ).write.mode("overwrite").parquet(f"{root}/curve{task}")
