@@ -26,6 +26,10 @@ depend on how rows are partitioned.
   logistic or exponential loss, with a Newton step per leaf.
 * ``AdaBoostRegressor`` - AdaBoost.R2 with linear loss; predicts the
   weighted median of the members.
+
+A fitted ensemble keeps its members as one forest, which finds a row's leaf in every
+tree in one step. Leaf values lie in one array for all members, so the scoring plan
+has the same size for eight members as for 512.
 """
 
 from __future__ import annotations
@@ -33,6 +37,7 @@ from __future__ import annotations
 import json
 import math
 import os
+from itertools import accumulate
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
@@ -40,11 +45,12 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSeed
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressionModel
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duesight.ml.forests import forest_of
 from duesight.operators import sampling
 from duesight.session import checkpoint_root
 
@@ -55,11 +61,7 @@ ROW = "_row"
 #: Chances that a row is drawn at most 0, 1, 2, ... times in a bootstrap sample of a large table.
 BOOTSTRAP_CHANCES = [sum(math.exp(-1) / math.factorial(k) for k in range(n + 1)) for n in range(12)]
 
-_MEMBER_CLASSES = {
-    "DecisionTreeClassificationModel": DecisionTreeClassificationModel,
-    "DecisionTreeRegressionModel": DecisionTreeRegressionModel,
-    "RandomForestClassificationModel": RandomForestClassificationModel,
-}
+_FORESTS = {c.__name__: c for c in (RandomForestClassificationModel, RandomForestRegressionModel)}
 
 
 class _EnsembleParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasSeed):
@@ -124,9 +126,12 @@ class _Ensemble(Estimator, _EnsembleParams):
         return DecisionTreeRegressor(impurity="variance", **common)
 
     def _model(self, kind: str, members, weights=None, leaf_values=None, base: float = 0.0):
+        """``leaf_values`` holds one dictionary per member, of values by leaf number."""
+        sizes = [(tree.numNodes + 1) // 2 for tree in members]
+        tables = [[values.get(leaf, 0.0) for leaf in range(size)] for values, size in zip(leaf_values or [], sizes)]
         m = TreeEnsembleModel(kind=kind, memberWeights=[float(x) for x in (weights or [1.0] * len(members))],
-                              leafValues=json.dumps(leaf_values or []), baseScore=float(base))
-        m._members = list(members)
+                              leafValues=json.dumps(tables), baseScore=float(base))
+        m._forest = forest_of(members)
         return self._copyValues(m)
 
 
@@ -150,11 +155,13 @@ def _checkpointed(df: DataFrame, round_no: int) -> DataFrame:
     return df
 
 
-def _positive_probability(model, df: DataFrame, out: str) -> DataFrame:
-    m = model.copy()
-    m.setPredictionCol("").setRawPredictionCol("").setProbabilityCol(f"{out}_v")
-    scored = m.transform(df)
-    return scored.withColumn(out, vector_to_array(F.col(f"{out}_v"))[1]).drop(f"{out}_v")
+def _placed(tree, df: DataFrame) -> DataFrame:
+    """Add each row's leaf, ``_leaf``, and the tree's value for it, ``_p``: the chance of label 1, or the prediction."""
+    m = tree.copy()
+    if not isinstance(tree, DecisionTreeClassificationModel):
+        return m._set(predictionCol="_p", leafCol="_leaf").transform(df)
+    m._set(predictionCol="", rawPredictionCol="", probabilityCol="_v", leafCol="_leaf")
+    return m.transform(df).withColumn("_p", vector_to_array(F.col("_v"))[1]).drop("_v")
 
 
 class BalancedBaggingClassifier(_Ensemble):
@@ -176,7 +183,7 @@ class BalancedRandomForestClassifier(_Ensemble):
         for i in range(self._p("numMembers")):
             sample = undersample(df, self._p("samplingRatio"), self._p("seed") + 1000 + i)
             boot = bootstrap(sample, self._p("seed") + i)
-            members.append(self._tree(True, seed_offset=i, sqrt=True).fit(boot))
+            members.append(self._tree(True, seed_offset=i, sqrt=True).fit(boot).trees[0])
         df.unpersist()
         return self._model("mean_proba", members)
 
@@ -194,21 +201,23 @@ class AdaBoostClassifier(_Ensemble):
         n = df.count()
         rate = self._p("learningRate")
         cur = df.withColumn("w", F.lit(1.0 / max(n, 1)))
-        members, weights = [], []
+        members, leaves = [], []
         for i in range(self._p("numMembers")):
             fit_on = cur
             if self.undersample:
                 fit_on = undersample(cur, self._p("samplingRatio"), self._p("seed") + 1000 + i)
             tree = self._tree(True, weighted=True, seed_offset=i).fit(fit_on)
-            scored = _positive_probability(tree, cur, "_p")
             y = F.when(F.col("label") > 0.5, F.lit(1.0)).otherwise(F.lit(-1.0))
-            scored = scored.withColumn("w", F.col("w") * F.exp(-F.lit(rate) * y * _score_expr(F.col("_p"))))
-            total = scored.agg(F.sum("w")).collect()[0][0] or 1.0
-            cur = _checkpointed(scored.withColumn("w", F.col("w") / F.lit(total)).drop("_p"), i)
+            scored = _placed(tree, cur).withColumn("_f", F.lit(rate) * _score_expr(F.col("_p")))
+            scored = scored.withColumn("w", F.col("w") * F.exp(-y * F.col("_f")))
+            # One row per leaf: at most 2^depth rows reach the driver.
+            found = scored.groupBy("_leaf").agg(F.first("_f").alias("f"), F.sum("w").alias("w")).collect()
+            total = math.fsum(r["w"] for r in found) or 1.0
+            cur = _checkpointed(scored.select(*df.columns, (F.col("w") / F.lit(total)).alias("w")), i)
             members.append(tree)
-            weights.append(rate)
+            leaves.append({int(r["_leaf"]): r["f"] for r in found})
         df.unpersist()
-        return self._model("adaboost", members, weights)
+        return self._model("sign_of_sum", members, leaf_values=leaves)
 
 
 class RUSBoostClassifier(AdaBoostClassifier):
@@ -254,15 +263,14 @@ class _NewtonBoost(_Ensemble):
                 v = -r["g"] / (r["h"] + lam)
                 if mds > 0:
                     v = max(-mds, min(mds, v))
-                values[float(r["_leaf"])] = rate * v
-            lookup = F.create_map(*[x for k, v in values.items() for x in (F.lit(k), F.lit(v))])
+                values[int(r["_leaf"])] = rate * v
+            lookup = F.create_map(*[x for k, v in values.items() for x in (F.lit(float(k)), F.lit(v))])
             nxt = placed.withColumn("_m", F.col("_m") + F.coalesce(lookup[F.col("_leaf")], F.lit(0.0)))
             cur = _checkpointed(nxt.select("features", "label", "_m"), i)
             members.append(tree)
-            leaves.append(sorted(values.items()))
+            leaves.append(values)
         df.unpersist()
-        return self._model("newton_cls" if self.classifier else "newton_reg", members,
-                           leaf_values=leaves, base=base)
+        return self._model("sign_of_sum" if self.classifier else "sum", members, leaf_values=leaves, base=base)
 
 
 class NewtonBoostClassifier(_NewtonBoost):
@@ -310,92 +318,74 @@ class AdaBoostRegressor(_Ensemble):
         n = df.count()
         rate = self._p("learningRate")
         cur = df.withColumn("w", F.lit(1.0 / max(n, 1)))
-        members, weights = [], []
+        members, weights, leaves = [], [], []
         for i in range(self._p("numMembers")):
             tree = self._tree(False, weighted=True, seed_offset=i).fit(cur)
-            scored = tree.copy().setPredictionCol("_p").transform(cur)
             err = F.abs(F.col("_p") - F.col("label"))
-            max_err = scored.agg(F.max(err)).collect()[0][0] or 0.0
-            if max_err <= 0:
-                members.append(tree)
-                weights.append(1.0)
+            scored = _placed(tree, cur).withColumn("_e", err)
+            # One row per leaf: at most 2^depth rows reach the driver.
+            found = scored.groupBy("_leaf").agg(F.first("_p").alias("p"), F.max("_e").alias("max"), F.sum("w").alias("w"),
+                                                F.sum(F.col("w") * F.col("_e")).alias("we")).collect()
+            max_err = max((r["max"] for r in found), default=0.0)
+            mean_loss = math.fsum(r["we"] for r in found) / max_err / math.fsum(r["w"] for r in found) if max_err > 0 else 0.0
+            if mean_loss >= 0.5 and members:
                 break
-            scored = scored.withColumn("_l", err / F.lit(max_err))
-            mean_loss = scored.agg(F.sum(F.col("w") * F.col("_l")) / F.sum("w")).collect()[0][0]
-            if mean_loss >= 0.5:
-                if not members:
-                    members.append(tree)
-                    weights.append(1.0)
+            members.append(tree)
+            leaves.append({int(r["_leaf"]): r["p"] for r in found})
+            if max_err <= 0 or mean_loss >= 0.5:
+                weights.append(1.0)
                 break
             beta = max(mean_loss / (1 - mean_loss), 1e-12)
-            members.append(tree)
             weights.append(rate * math.log(1.0 / beta))
-            upd = scored.withColumn("w", F.col("w") * F.pow(F.lit(beta), F.lit(rate) * (F.lit(1.0) - F.col("_l"))))
+            upd = scored.withColumn("w", F.col("w") * F.pow(F.lit(beta), F.lit(rate) * (F.lit(1.0) - F.col("_e") / F.lit(max_err))))
             total = upd.agg(F.sum("w")).collect()[0][0] or 1.0
             cur = _checkpointed(upd.withColumn("w", F.col("w") / F.lit(total)).select("features", "label", "w"), i)
         df.unpersist()
-        return self._model("weighted_median", members, weights)
+        return self._model("weighted_median", members, weights, leaves)
 
 
 class TreeEnsembleModel(Model, _EnsembleParams, MLWritable, MLReadable):
-    """Members plus the rule that combines them; saves each member with MLlib."""
+    """A forest of all members and the rule that combines them."""
 
     kind = Param(Params._dummy(), "kind", "combination rule", typeConverter=TypeConverters.toString)
     memberWeights = Param(Params._dummy(), "memberWeights", "member weights",
                           typeConverter=TypeConverters.toListFloat)
-    leafValues = Param(Params._dummy(), "leafValues", "per-member leaf values as JSON",
+    leafValues = Param(Params._dummy(), "leafValues", "values of every member's leaves as JSON",
                        typeConverter=TypeConverters.toString)
     baseScore = Param(Params._dummy(), "baseScore", "initial margin", typeConverter=TypeConverters.toFloat)
 
     def __init__(self, kind=None, memberWeights=None, leafValues=None, baseScore=None):
         super().__init__()
-        self._members = []
+        self._forest = None
         self._set(**{k: v for k, v in dict(kind=kind, memberWeights=memberWeights,
                                            leafValues=leafValues, baseScore=baseScore).items()
                      if v is not None})
 
     @property
     def members(self):
-        return list(self._members)
+        return self._forest.trees
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        kind = self.getOrDefault(self.kind)
-        weights = self.getOrDefault(self.memberWeights)
-        feats = self.getFeaturesCol()
-        df = dataset
-        names = []
-        for i, member in enumerate(self._members):
-            name = f"_e{i}"
-            m = member.copy()
-            m.setFeaturesCol(feats)
-            if kind in ("mean_proba", "adaboost"):
-                df = _positive_probability(m, df, name)
-            elif kind in ("newton_cls", "newton_reg"):
-                leaves = dict((float(k), v) for k, v in json.loads(self.getOrDefault(self.leafValues))[i])
-                lookup = F.create_map(*[x for k, v in leaves.items() for x in (F.lit(k), F.lit(v))])
-                m.setPredictionCol("").setLeafCol(f"{name}_leaf")
-                df = m.transform(df)
-                df = df.withColumn(name, F.coalesce(lookup[F.col(f"{name}_leaf")], F.lit(0.0))).drop(f"{name}_leaf")
-            else:
-                df = m.setPredictionCol(name).transform(df)
-            names.append(name)
-        cols = [F.col(n) for n in names]
-        out = self.getPredictionCol()
+        kind, forest, out = self.getOrDefault(self.kind), self._forest.copy(), self.getPredictionCol()
+        forest._set(featuresCol=self.getFeaturesCol(), predictionCol="")
+        if isinstance(forest, RandomForestClassificationModel):
+            forest._set(rawPredictionCol="", probabilityCol="")
         if kind == "mean_proba":
-            mean = sum(cols[1:], cols[0]) / F.lit(float(len(cols)))
-            pred = (mean > 0.5).cast("double")
-        elif kind == "adaboost":
-            score = sum((F.lit(w) * _score_expr(c) for w, c in zip(weights, cols)), F.lit(0.0))
-            pred = (score > 0).cast("double")
-        elif kind == "newton_cls":
-            margin = sum(cols, F.lit(self.getOrDefault(self.baseScore)))
-            pred = (margin > 0).cast("double")
-        elif kind == "newton_reg":
-            pred = sum(cols, F.lit(self.getOrDefault(self.baseScore)))
+            df = forest._set(probabilityCol="_found").transform(dataset)
+            return df.withColumn(out, (vector_to_array(F.col("_found"))[1] > 0.5).cast("double")).drop("_found")
+        df = forest._set(leafCol="_found").transform(dataset)
+        tables = json.loads(self.getOrDefault(self.leafValues))
+        starts = [0, *accumulate(map(len, tables))][:-1]
+        values = _constant([v for table in tables for v in table])
+        own = F.zip_with(vector_to_array(F.col("_found")), _constant(starts), lambda leaf, start: values[(leaf + start).cast("int")])
+        if kind == "weighted_median":
+            weights = self.getOrDefault(self.memberWeights)
+            pred = _weighted_median(F.arrays_zip(own.alias("v"), _constant(weights).alias("w")), sum(weights))
         else:
-            pairs = F.array(*[F.struct(c.alias("v"), F.lit(w).alias("w")) for c, w in zip(cols, weights)])
-            pred = _weighted_median(pairs, sum(weights))
-        return df.withColumn(out, pred).drop(*names)
+            pred = F.aggregate(own, F.lit(self.getOrDefault(self.baseScore)), lambda total, value: total + value)
+            if kind == "sign_of_sum":
+                pred = (pred > 0).cast("double")
+        return df.withColumn(out, pred).drop("_found")
 
     def write(self):
         return _EnsembleWriter(self)
@@ -405,9 +395,14 @@ class TreeEnsembleModel(Model, _EnsembleParams, MLWritable, MLReadable):
         return _EnsembleReader()
 
 
+def _constant(values: list[float]) -> Column:
+    """An array of doubles that Spark folds into one constant."""
+    return F.split(F.lit(",".join(repr(float(v)) for v in values)), ",").cast("array<double>")
+
+
 def _weighted_median(pairs: Column, total: float) -> Column:
-    """The smallest member prediction whose cumulative weight reaches half the total."""
-    ordered = F.array_sort(pairs, lambda a, b: F.when(a["v"] < b["v"], -1).when(a["v"] > b["v"], 1).otherwise(0))
+    """The smallest member prediction, ``v``, whose cumulative weight, ``w``, reaches half the total."""
+    ordered = F.sort_array(pairs)
     init = F.struct(F.lit(0.0).alias("cum"), F.lit(None).cast("double").alias("med"))
 
     def step(acc, x):
@@ -426,12 +421,11 @@ class _EnsembleWriter(MLWriter):
         inst = self.instance
         params = {p.name: inst.getOrDefault(p) for p in inst.params if inst.isDefined(p)}
         meta = {"class": f"{type(inst).__module__}.{type(inst).__name__}", "params": params,
-                "members": [type(m).__name__ for m in inst.members]}
+                "forest": type(inst._forest).__name__}
         spark = self.sparkSession
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode(
             "overwrite").text(os.path.join(path, "metadata"))
-        for i, m in enumerate(inst.members):
-            m.write().overwrite().save(os.path.join(path, "members", str(i)))
+        inst._forest.write().overwrite().save(os.path.join(path, "forest"))
 
 
 class _EnsembleReader(MLReader):
@@ -440,6 +434,5 @@ class _EnsembleReader(MLReader):
         meta = json.loads(spark.read.text(os.path.join(path, "metadata")).collect()[0][0])
         model = TreeEnsembleModel()
         model._set(**meta["params"])
-        model._members = [_MEMBER_CLASSES[name].load(os.path.join(path, "members", str(i)))
-                          for i, name in enumerate(meta["members"])]
+        model._forest = _FORESTS[meta["forest"]].load(os.path.join(path, "forest"))
         return model

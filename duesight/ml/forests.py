@@ -1,16 +1,32 @@
-"""Scores of a forest's first trees, so that one fitted forest stands for many sizes."""
+"""Forests made of fitted trees, and scores of a forest's first trees."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.classification import DecisionTreeClassificationModel, RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def forest_of(trees: Sequence):
+    """One forest of fitted decision trees of a kind, which evaluates all of them in one step."""
+    context, first = SparkSession.active().sparkContext, trees[0]
+    classify = isinstance(first, DecisionTreeClassificationModel)
+    models = context._jvm.org.apache.spark.ml.classification if classify else context._jvm.org.apache.spark.ml.regression
+    own = context._gateway.new_array(models.DecisionTreeClassificationModel if classify else models.DecisionTreeRegressionModel, len(trees))
+    for i, tree in enumerate(trees):
+        own[i] = tree._java_obj
+    if classify:
+        forest = RandomForestClassificationModel(models.RandomForestClassificationModel(f"{first.uid}_all", own, first.numFeatures, first.numClasses))
+    else:
+        forest = RandomForestRegressionModel(models.RandomForestRegressionModel(f"{first.uid}_all", own, first.numFeatures))
+    return forest._set(numTrees=len(trees))
+
+
 def part_predictions(model, rows: DataFrame, sizes: Sequence[int], out: str = "predictions") -> DataFrame:
     """Add an array with the prediction of the forest's first ``n`` trees for each of ``sizes``.
 

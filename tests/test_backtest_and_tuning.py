@@ -92,7 +92,7 @@ def test_one_round_of_exponential_loss_matches_hand_calculation(spark):
     model = estimators.make("gradient_boosting_classifier", {"lossType": "exponential", "numMembers": "1", "maxDepth": "1"}, rate=0.5).fit(rows)
     start = 0.5 * math.log(0.4 / 0.6)
     up, down = math.exp(-start), math.exp(start)  # loss of a late and of a punctual row
-    leaves = dict(json.loads(model.getOrDefault(model.leafValues))[0])
+    leaves = dict(enumerate(json.loads(model.getOrDefault(model.leafValues))[0]))
     assert model.getOrDefault(model.baseScore) == pytest.approx(start)
     assert leaves[0.0] == pytest.approx(-0.5)
     assert leaves[1.0] == pytest.approx(0.5 * (2 * up - down) / (2 * up + down))

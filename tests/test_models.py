@@ -1,5 +1,6 @@
 """Model invariants: learnable fixtures, save and load, one hand-checked round."""
 
+import json
 import random
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from duesight.ml import ensembles, estimators
+from duesight.ml.forests import forest_of
 from duesight.ml.scaling import RobustScaler
 
 
@@ -91,3 +93,27 @@ def test_adaboost_regressor_weighted_median(spark):
     arr = F.arrays_zip(F.col("v").alias("v"), F.col("w").alias("w"))
     got = [r["m"] for r in pairs.select(ensembles._weighted_median(arr, 1.0).alias("m")).collect()]
     assert got == [3.0, 5.0]
+
+
+@pytest.mark.parametrize("name, combine", [
+    ("balanced_bagging_classifier", "vote"), ("adaboost_classifier", "sign"), ("newton_boost_regressor", "sum")])
+def test_large_ensembles_score_as_their_trees_do_alone(learnable, name, combine):
+    small = estimators.make(name, members=4, depth=3).fit(learnable)
+    tables = json.loads(small.getOrDefault(small.leafValues))
+    large = small.copy()
+    large._forest = forest_of(small.members * 128)
+    large._set(leafValues=json.dumps(tables * 128), memberWeights=[1.0] * 512)
+    expected = {r["id"]: 0.0 for r in learnable.select("id").collect()}
+    for k, tree in enumerate(small.members):
+        for r in ensembles._placed(tree, learnable).select("id", "_leaf", "_p").collect():
+            expected[r["id"]] += (r["_p"] - 0.5 if combine == "vote" else tables[k][int(r["_leaf"])]) * 128
+    scored = large.transform(learnable)
+    got = {r["id"]: r["prediction"] for r in scored.select("id", "prediction").collect()}
+    base = small.getOrDefault(small.baseScore)
+    for row, total in expected.items():
+        assert got[row] == pytest.approx(total + base if combine == "sum" else float(total > 0))
+
+    def steps(df):
+        return df._jdf.queryExecution().optimizedPlan().treeString().count("UDF(")
+
+    assert len(large.members) == 512 and steps(scored) == steps(small.transform(learnable))
