@@ -20,7 +20,7 @@ from multiprocessing.pool import ThreadPool
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
@@ -406,11 +406,12 @@ def recursive_feature_elimination_task(spark: SparkSession, base_dir: str, task:
     train = ds.task_frame(model_table(spark, base_dir), task, "train", features=feats)
     split = _holdout(train, task)
     scaler = RobustScaler(inputCols=feats).fit(split.where(~F.col("Holdout")))
-    scaled = scaler.transform(split).persist()
+    # All features are assembled once; each fit takes a slice, so its plan never changes.
+    scaled = VectorAssembler(inputCols=feats, outputCol="all").transform(scaler.transform(split)).select("Holdout", "Label", "all").persist()
     remaining, dropped, curve = list(feats), [], []
     classify = ds.is_classification(task)
     while remaining:
-        assembled = VectorAssembler(inputCols=remaining, outputCol="features").transform(scaled)
+        assembled = VectorSlicer(inputCol="all", outputCol="features", indices=[feats.index(f) for f in remaining]).transform(scaled)
         fit_rows = assembled.where(~F.col("Holdout"))
         held = assembled.where(F.col("Holdout"))
         tree = (DecisionTreeClassifier if classify else DecisionTreeRegressor)(
