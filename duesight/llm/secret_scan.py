@@ -95,15 +95,17 @@ def redacted(docs: DataFrame, found: DataFrame, id_column: str = "doc_id", text_
     """``docs`` with every finding's text replaced by ``[SECRET]``.
 
     ``found`` is what :func:`scan_delivery` returned for the same rows. Overlapping
-    findings are replaced as one.
+    findings are replaced as one. Findings belong to an id and its content, so
+    repeated and missing ids are redacted rightly, too.
     """
-    hits = found.where(F.size("spans") > 0).groupBy("path").agg(F.first("spans").alias("found_spans"))
+    hits = found.where(F.size("spans") > 0).groupBy("path", "blob").agg(F.first("spans").alias("spans")).alias("f")
     text = F.col(f"d.{text_column}")
     start = F.struct(F.lit(0).cast("bigint").alias("next"), F.lit("").alias("text"))
-    cut = F.aggregate("found_spans", start, lambda s, x: F.struct(
+    cut = F.aggregate("f.spans", start, lambda s, x: F.struct(
         F.greatest(s["next"], x["end"]).alias("next"),
         F.when(x["start"] < s["next"], s["text"]).otherwise(F.concat(
             s["text"], F.substring(text, (s["next"] + 1).cast("int"), (x["start"] - s["next"]).cast("int")), F.lit("[SECRET]"))).alias("text")),
         lambda s: F.concat(s["text"], F.substring(text, (s["next"] + 1).cast("int"), F.length(text))))
-    joined = docs.alias("d").join(hits, F.col(f"d.{id_column}") == F.col("path"), "left")
-    return joined.select(*(F.when(F.col("found_spans").isNull(), text).otherwise(cut).alias(c) if c == text_column else F.col(f"d.`{c}`") for c in docs.columns))
+    same = F.col(f"d.{id_column}").cast("bigint").eqNullSafe(F.col("f.path")) & (F.sha2(F.coalesce(text, F.lit("")), 256) == F.col("f.blob"))
+    joined = docs.alias("d").join(hits, same, "left")
+    return joined.select(*(F.when(F.col("f.spans").isNull(), text).otherwise(cut).alias(c) if c == text_column else F.col(f"d.`{c}`") for c in docs.columns))

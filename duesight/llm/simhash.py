@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duesight.llm.components import connected_components
@@ -89,26 +89,44 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
 
 
+def _smallest_keys(marked: DataFrame, key: str, max_bits: int) -> DataFrame:
+    """For every ``fingerprint``, the smallest non-null ``key`` of its group, as ``first``."""
+    distinct = written(marked.groupBy("fingerprint").agg(F.min(key).alias("first")), "distinct_fingerprints")
+    links = linked_fingerprints(distinct.withColumn("node", F.col("fingerprint")), max_bits)
+    linked = written(connected_components(links).withColumnRenamed("node", "fingerprint").join(distinct, "fingerprint"), "linked_fingerprints")
+    smallest = linked.groupBy("component").agg(F.min("first").alias("shared"))
+    shared = linked.join(smallest, "component").select("fingerprint", "shared")
+    return distinct.join(shared, "fingerprint", "left").select("fingerprint", F.coalesce("shared", "first").alias("first"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """The near-duplicate group of every document.
 
     ``docs`` has a bigint ``doc_id`` and ``text``; other columns are ignored.
     Returns ``doc_id``, ``fingerprint`` (16 hexadecimal digits) and
     ``component_id``, the smallest ``doc_id`` linked to it over any number of
-    steps. Texts without words share fingerprint 0 and so one group. Repeated
-    rows keep their own result rows. An empty table gives an empty table.
+    steps. Texts without words share fingerprint 0 and so one group. Every row,
+    repeated or without an id, has a result row; a group without any id has a
+    null ``component_id``. An empty table gives an empty table.
     """
     marked = written(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = written(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct_fingerprints")
-    groups = connected_components(linked_fingerprints(distinct, max_bits))
-    groups = written(distinct.join(groups, "node", "left")
-                     .select("fingerprint", F.coalesce("component", "node").alias("component_id")), "groups")
+    groups = written(_smallest_keys(marked, "doc_id", max_bits), "groups")
     return marked.join(groups, "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), F.col("first").alias("component_id"))
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows of ``docs`` whose document has the smallest id of its group."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = written(groups.where("doc_id = component_id").select("doc_id").distinct(), "kept_documents")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of each near-duplicate group: that with the smallest ``doc_id``.
+
+    Rows without an id come last. If an id repeats in a group, the text's hash
+    decides, and any one of rows with equal id and text stays.
+    """
+    key = f"{max(docs.columns, key=len)}_key"  # no column's name
+    keyed = docs.withColumn(key, F.struct(F.col("doc_id").isNull().alias("unknown"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                                          F.xxhash64("text").alias("text")))
+    marked = written(fingerprints(keyed, shingle_words, key), "fingerprints")
+    kept = written(_smallest_keys(marked, key, max_bits).select(F.col("first").alias(key)).distinct(), "kept_documents")
+    # The join has already brought rows of a key together in order.
+    copy = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    number = f"{key}_copy"
+    return keyed.join(kept, key, "left_semi").withColumn(number, copy).where(F.col(number) == 1).select(*(F.col(f"`{c}`") for c in docs.columns))
