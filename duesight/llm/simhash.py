@@ -83,20 +83,24 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
               .select("fingerprint", "node", F.explode(F.array(*cells)).alias("cell")).where("cell is not null"))
     x, y = spread.alias("x"), spread.alias("y")
     x_own, y_own = _segment_counts(F.col("x.fingerprint")), _segment_counts(F.col("y.fingerprint"))
-    return (x.join(y, (F.col("x.cell") == F.col("y.cell")) & (F.col("x.fingerprint") < F.col("y.fingerprint"))
+    return (x.join(y.hint("merge"), (F.col("x.cell") == F.col("y.cell")) & (F.col("x.fingerprint") < F.col("y.fingerprint"))
                    & (F.bit_count(F.col("x.fingerprint").bitwiseXOR(F.col("y.fingerprint"))) <= max_bits)
                    & ((x_own != y_own) | (F.col("x.cell") == x_own)))
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
 
 
 def _smallest_keys(marked: DataFrame, key: str, max_bits: int) -> DataFrame:
-    """For every ``fingerprint``, the smallest non-null ``key`` of its group, as ``first``."""
+    """For every ``fingerprint``, the smallest non-null ``key`` of its group, as ``first``.
+
+    Joins of fingerprints merge, as these tables grow with the texts and must not pass through the driver.
+    """
     distinct = written(marked.groupBy("fingerprint").agg(F.min(key).alias("first")), "distinct_fingerprints")
+    merging = distinct.hint("merge")
     links = linked_fingerprints(distinct.withColumn("node", F.col("fingerprint")), max_bits)
-    linked = written(connected_components(links).withColumnRenamed("node", "fingerprint").join(distinct, "fingerprint"), "linked_fingerprints")
+    linked = written(connected_components(links).withColumnRenamed("node", "fingerprint").join(merging, "fingerprint"), "linked_fingerprints")
     smallest = linked.groupBy("component").agg(F.min("first").alias("shared"))
-    shared = linked.join(smallest, "component").select("fingerprint", "shared")
-    return distinct.join(shared, "fingerprint", "left").select("fingerprint", F.coalesce("shared", "first").alias("first"))
+    shared = linked.join(smallest.hint("merge"), "component").select("fingerprint", "shared")
+    return merging.join(shared, "fingerprint", "left").select("fingerprint", F.coalesce("shared", "first").alias("first"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
@@ -111,7 +115,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     """
     marked = written(fingerprints(docs, shingle_words), "fingerprints")
     groups = written(_smallest_keys(marked, "doc_id", max_bits), "groups")
-    return marked.join(groups, "fingerprint").select(
+    return marked.join(groups.hint("merge"), "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), F.col("first").alias("component_id"))
 
 
@@ -129,4 +133,4 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: in
     # The join has already brought rows of a key together in order.
     copy = F.row_number().over(Window.partitionBy(key).orderBy(key))
     number = f"{key}_copy"
-    return keyed.join(kept, key, "left_semi").withColumn(number, copy).where(F.col(number) == 1).select(*(F.col(f"`{c}`") for c in docs.columns))
+    return keyed.join(kept.hint("merge"), key, "left_semi").withColumn(number, copy).where(F.col(number) == 1).select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from duesight.llm import secret_scan, simhash
+from duesight.llm import components, secret_scan, simhash
 
 PLAIN = "every word of this plain sentence is made up for the test"
 OTHER = "another invented line that has nothing at all in common with it"
@@ -34,3 +34,21 @@ def test_secrets_of_repeated_and_missing_ids_are_redacted(spark, make_docs, tmp_
     assert clean.columns == docs.columns and clean.where("path = 'kept' and spans = 'kept'").count() == 5
     got = sorted(((r["doc_id"], r["text"]) for r in clean.collect()), key=str)
     assert got == sorted([(1, "[SECRET] end"), (1, "begin [SECRET]"), (None, "[SECRET]"), (1, "[SECRET] end"), (2, None)], key=str)
+
+
+def test_grouping_sends_no_table_through_the_driver(make_docs, monkeypatch):
+    """Tables that grow with the texts are never broadcast, however small their files are."""
+    plans, write = [], simhash.written
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return write(df, name)
+
+    for module in (simhash, components):
+        monkeypatch.setattr(module, "written", noted)
+    docs = make_docs([PLAIN, PLAIN, OTHER, None])
+    for result in (simhash.near_duplicate_groups(docs), simhash.keep_one_of_each_group(docs),
+                   components.connected_components(docs.selectExpr("doc_id as a", "doc_id + 1 as b"))):
+        noted(result, "result")
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
