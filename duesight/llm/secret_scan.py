@@ -88,7 +88,8 @@ def scan_delivery(docs: DataFrame, ledger: str, delivery: str, id_column: str =
     now.select("blob", "rules").join(seen, "blob", "left_anti").distinct().write.mode("append").parquet(f"{ledger}/scanned")
     hits = now.where(F.size("spans") > 0).groupBy("blob").agg(F.first("spans").alias("spans"))
     current = _table(docs, ledger, "paths").where(F.col("delivery") == delivery)
-    return current.join(hits, "blob", "left").select("path", "blob", F.coalesce("spans", F.array().cast(_SPAN)).alias("spans"))
+    # Findings grow with the texts, so they are joined by merging and never pass through the driver.
+    return current.join(hits.hint("merge"), "blob", "left").select("path", "blob", F.coalesce("spans", F.array().cast(_SPAN)).alias("spans"))
 
 
 def redacted(docs: DataFrame, found: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -107,5 +108,5 @@ def redacted(docs: DataFrame, found: DataFrame, id_column: str = "doc_id", text_
             s["text"], F.substring(text, (s["next"] + 1).cast("int"), (x["start"] - s["next"]).cast("int")), F.lit("[SECRET]"))).alias("text")),
         lambda s: F.concat(s["text"], F.substring(text, (s["next"] + 1).cast("int"), F.length(text))))
     same = F.col(f"d.{id_column}").cast("bigint").eqNullSafe(F.col("f.path")) & (F.sha2(F.coalesce(text, F.lit("")), 256) == F.col("f.blob"))
-    joined = docs.alias("d").join(hits, same, "left")
+    joined = docs.alias("d").join(hits.hint("merge"), same, "left")
     return joined.select(*(F.when(F.col("f.spans").isNull(), text).otherwise(cut).alias(c) if c == text_column else F.col(f"d.`{c}`") for c in docs.columns))
