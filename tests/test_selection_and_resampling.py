@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from duesight.ml import ensembles
 from duesight.operators import datasets as ds
+from duesight.operators import sampling
 from duesight.plans import selection, training
 
 
@@ -59,3 +60,12 @@ def test_sizes_of_samples(rows):
     for df in (rows, boot):
         before, after = ({r["label"]: r["count"] for r in d.groupBy("label").count().collect()} for d in (df, ensembles.undersample(df, 0.75, 5)))
         assert after == {1.0: before[1.0], 0.0: int(before[1.0] / 0.75)}
+
+
+def test_samples_are_drawn_without_repeated_hashing_or_a_sort_of_the_table(spark):
+    rows = spark.range(3000).selectExpr("id % 2500 as _row", "cast(id % 5 = 0 as double) as label")
+    drawn = ensembles.bootstrap(rows, 1)
+    assert drawn._jdf.queryExecution().optimizedPlan().toString().count("md5(") <= 2
+    kept = sampling.random_undersample(rows, ["_row"], 0.75, "label")
+    assert {r["label"]: r["count"] for r in kept.groupBy("label").count().collect()} == {1.0: 600, 0.0: 800}
+    assert "Union" in kept._jdf.queryExecution().optimizedPlan().toString()  # whole buckets stay beside the ordered one
