@@ -29,6 +29,8 @@ from duesight.session import work_path
 from duesight.sources.ledger import LEDGER_SHARDS, select_raw, shard_paths, union_shards
 
 BATCH_COL = "batch_id"
+#: Bytes of a shard's new files that one micro-batch reads. Batches run one after the other, so each must hold work for a whole cluster.
+BATCH_BYTES = 1 << 30
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -46,9 +48,11 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def ledger_stream(spark: SparkSession, shards: dict[str, str], max_files_per_trigger: int = 1) -> DataFrame:
+def ledger_stream(spark: SparkSession, shards: dict[str, str], batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The shards as one streaming DataFrame of ``Shard`` plus raw text columns.
 
+    A micro-batch takes new files of each shard up to ``batch_bytes``, but one at least.
+
     Each shard's schema is taken from its current files; columns are then
     matched by name, as in the batch reader.
     """
@@ -56,7 +60,7 @@ def ledger_stream(spark: SparkSession, shards: dict[str, str], max_files_per_tri
     for name, path in shards.items():
         schema: StructType = spark.read.parquet(path).schema
         raw = (spark.readStream.schema(schema)
-               .option("maxFilesPerTrigger", max_files_per_trigger)
+               .option("maxBytesPerTrigger", batch_bytes)
                .parquet(stream_path(spark, path)))
         streams.append(select_raw(raw, name))
     return union_shards(streams)
