@@ -53,10 +53,11 @@ def test_ingest_and_consolidation_survive_restart(spark, odd_dir, landing, tmp_p
     assert got_rec.exceptAll(expected_rec).count() == 0
 
 
-def test_small_files_share_a_batch(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("start,table", [(ingest.run_invoice_ingest, "invoices"), (ingest.run_receivable_consolidation, "receivables")])
+def test_small_files_share_a_batch(spark, odd_dir, tmp_path, start, table):
     """A batch for every file would leave most of a cluster idle."""
     shards = {name: str(tmp_path / name) for name in LEDGER_SHARDS}
     for name, path in shards.items():
         spark.read.parquet(os.path.join(odd_dir, f"{name}.parquet")).repartition(3).write.parquet(path)
-    ingest.run_invoice_ingest(spark, shards, str(tmp_path / "out")).awaitTermination()
-    assert [p.name for p in (tmp_path / "out" / "invoices").iterdir()] == [f"{ingest.BATCH_COL}=0"]
+    start(spark, shards, str(tmp_path / "out")).awaitTermination()
+    assert [p.name for p in (tmp_path / "out" / table).iterdir()] == [f"{ingest.BATCH_COL}=0"]
