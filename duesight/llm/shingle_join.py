@@ -29,7 +29,7 @@ from duesight.llm.stages import written
 from duesight.llm.word_arrays import find_words, seeds, text_slices
 
 #: Shingles whose columns one task counts.
-BLOCK_ENTRIES = 4_000_000
+BLOCK_ENTRIES = 2_000_000
 
 #: Shingles packed together on their way to the column blocks.
 PACK_ENTRIES = 1_000_000
