@@ -30,6 +30,22 @@ def test_quantiles_equal_numpy(spark, size):
         assert got[name] == pytest.approx(np.quantile(values, (0.25, 0.5, 0.75)), rel=1e-12, abs=1e-12), name
 
 
+def test_few_rows_are_put_in_order(spark):
+    """Tasks count values themselves: one row per gap and the few values near a quantile."""
+    df = spark.range(100_000).select((F.col("id") * 7919 % 100_003).alias("x"), F.when(F.col("id") % 3 > 0, 0.0).alias("y"),
+                                     F.when(F.col("id") < 60_000, F.lit("NaN")).otherwise("1").cast("double").alias("nan"))
+    counts = ordering._counted_values(df, {"x": [(10.0, 20.0), (500.0, 500.0)], "y": [(0.0, 0.0)], "nan": [(1.0, float("nan"))]})
+    assert counts.count() < 20 * df.rdd.getNumPartitions()
+    got = {}
+    for r in counts.collect():
+        got[r["name"], str(r["value"])] = got.get((r["name"], str(r["value"])), 0) + r["n"]
+    values = [k * 7919 % 100_003 for k in range(100_000)]
+    assert got["x", "500.0"] == sum(v >= 500 for v in values)
+    assert got["x", "20.0"] == sum(20 <= v < 500 for v in values)
+    assert got["x", "10.0"] == sum(v <= 10 for v in values)
+    assert (got["y", "0.0"], got["nan", "1.0"], got["nan", "nan"]) == (66_666, 40_000, 60_000)
+
+
 def _runs(spark, rows):
     return spark.createDataFrame(rows, "Task int, Split string, Label double, Probability double")
 
