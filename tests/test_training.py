@@ -73,3 +73,10 @@ def test_search_covers_the_default_forest_and_larger_ones(spark):
         default = estimators.make(name)
         assert default.getNumTrees() in training.FOREST_GRID["numTrees"] and default.getMaxDepth() in training.FOREST_GRID["maxDepth"]
         assert max(training.FOREST_GRID["numTrees"]) > default.getNumTrees()
+
+
+def test_training_leaves_no_table_cached(spark, tiny_dir):
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    for name in ("random_forest_classifier", "newton_boost_classifier"):
+        assert training.fit_and_predict_test(spark, tiny_dir, 1, name, members=2, depth=2).count()
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= before
