@@ -3,6 +3,10 @@
 A text's shingles are its runs of five words. 64 universal hash functions order
 the shingles, and the fingerprint keeps 8 bits of each function's smallest value.
 Texts that share a part J of their shingles agree in about that part of the values.
+
+Near copies meet where a band of their fingerprints agrees, and their shingles are
+then compared. A text with many versions is compared with few of them: the rest
+are near copies through the ones found, and only pairs not yet connected are left.
 """
 
 from __future__ import annotations
@@ -12,9 +16,10 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duesight.llm.components import connected_components
 from duesight.llm.stages import written
 from duesight.llm.word_arrays import find_words, seeds, text_slices
 
@@ -24,6 +29,10 @@ FUNCTIONS = 64
 BAND = 4
 #: Texts whose shingles overlap by this much are near copies.
 SIMILAR = 0.8
+#: Values that the fingerprints of two near copies share at least; fewer have a chance of about 0.0002.
+LEAST_EQUAL = 39
+#: Bound on the table that tells which texts may share a band before they are shuffled.
+SLOTS = 1 << 22
 
 _FACTORS, _SHIFTS = seeds(FUNCTIONS, 20), seeds(FUNCTIONS, 21)
 
@@ -66,38 +75,44 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum(0.0, (equal - chance) / (1 - chance))
 
 
-_RESULT = ("doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-           "near_edited double, near_next double")
+_COMPARED = ("doc_id bigint, node bigint, n_chars bigint, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, "
+             "near_edited double, near_next double")
 
 
-def _compared(ids: list[int], texts: list[str], following: list[str]) -> list[list]:
-    """Columns of ``_RESULT`` for texts and the ones after them."""
+def _compared(ids: list[int], nodes: list[int], texts: list[str], following: list[str]) -> list[list]:
+    """Columns of ``_COMPARED`` for texts and the ones after them."""
     edited = [t[: len(t) - len(t) // 4] + n[: len(t) // 4] for t, n in zip(texts, following)]
     own, changed, after = (signatures(pa.array(x, pa.large_string())) for x in (texts, edited, following))
-    return [ids, [len(t) for t in texts], [sha256(e.encode()).hexdigest() for e in edited], [s.tobytes().hex() for s in own],
-            [s.tobytes().hex() for s in changed], likeness(own, changed).tolist(), likeness(own, after).tolist()]
+    return [ids, nodes, [len(t) for t in texts], [sha256(e.encode()).digest() for e in edited], [s.tobytes() for s in own],
+            [s.tobytes() for s in changed], likeness(own, changed).tolist(), likeness(own, after).tolist()]
+
+
+def _node() -> Column:
+    """A text's hash, which stands for all rows of that text."""
+    return F.xxhash64(F.coalesce("text", F.lit(""))).alias("node")
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
-    """How well fingerprints tell an edited text from an unrelated one.
+    """Near copies by fingerprint, and how well fingerprints tell an edited text from an unrelated one.
 
     Each text is compared with the next one by ``doc_id`` (the last with the
     first), and with an edit of itself whose last quarter is replaced by the
     beginning of that next text. Returns ``doc_id``, ``n_chars``,
-    ``edited_sha256``, both fingerprints, ``near_edited`` and ``near_next``. Null
+    ``edited_sha256``, both fingerprints, ``near_edited``, ``near_next`` and
+    ``component_id``, the smallest id reachable over equal texts and near copies. Null
     texts count as empty; a single row is its own next one. Ids are integers.
 
     The rows are sorted in parts. The last text of a part needs the first of the
     next part; these few texts are written beside the results and matched after.
     """
-    names = [c.split()[0] for c in _RESULT.split(", ")]
-    ordered = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    names = [c.split()[0] for c in _COMPARED.split(", ")]
+    ordered = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), _node(), "text")
     parts = max(1, ordered.rdd.getNumPartitions())
 
     def rows(columns: list[list], part: int | None = None, edge: str | None = None, text: str | None = None) -> pa.RecordBatch:
         n = len(columns[0])
-        kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64(), pa.int32(), pa.string(), pa.string()]
-        values = [*columns, *([None] * n for _ in range(7 - len(columns))), [part] * n, [edge] * n, [text] * n]
+        kinds = [*[pa.int64()] * 3, *[pa.binary()] * 3, pa.float64(), pa.float64(), pa.int32(), pa.string(), pa.string()]
+        values = [*columns, *([None] * n for _ in range(len(names) - len(columns))), [part] * n, [edge] * n, [text] * n]
         return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, kinds)], [*names, "part", "edge", "text"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,32 +121,122 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         part, last = TaskContext.get().partitionId(), None
         for batch in batches:
             for piece, texts in text_slices(batch):
-                ids, texts = piece.column(0).to_pylist(), texts.to_pylist()
+                ids, nodes, texts = piece.column(0).to_pylist(), piece.column(1).to_pylist(), texts.to_pylist()
                 if last is None:
                     yield rows([[ids[0]]], part, "first", texts[0])
                 else:
-                    ids, texts = [last[0], *ids], [last[1], *texts]
+                    ids, nodes, texts = [last[0], *ids], [last[1], *nodes], [last[2], *texts]
                 if len(ids) > 1:
-                    yield rows(_compared(ids[:-1], texts[:-1], texts[1:]))
-                last = ids[-1], texts[-1]
+                    yield rows(_compared(ids[:-1], nodes[:-1], texts[:-1], texts[1:]))
+                last = ids[-1], nodes[-1], texts[-1]
         if last is not None:
-            yield rows([[last[0]]], part, "last", last[1])
+            yield rows([[last[0]], [last[1]]], part, "last", last[2])
 
     def join_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                doc, text, after = (batch.column(c)[k].as_py() for c in range(3))
-                yield rows(_compared([doc], [text], [after])).select(names)
+                yield rows(_compared(*([batch.column(c)[k].as_py()] for c in range(4)))).select(names)
 
     found = written(ordered.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
-                    .mapInArrow(run, _RESULT + ", part int, edge string, text string"), "fingerprints")
+                    .mapInArrow(run, _COMPARED + ", part int, edge string, text string"), "fingerprints")
     # One row per part: the part whose first text follows its last one.
     nexts = found.where("edge = 'first'").selectExpr(
         "part", "coalesce(lead(part) over (order by part), min(part) over ()) as next_part")
     firsts = found.where("edge = 'first'").select(F.col("part").alias("next_part"), F.col("text").alias("following"))
-    edges = (found.where("edge = 'last'").select("part", "doc_id", "text").join(nexts, "part").join(firsts, "next_part")
-             .select("doc_id", "text", "following").mapInArrow(join_edges, _RESULT))
-    return found.where("edge is null").select(names).unionByName(edges)
+    edges = (found.where("edge = 'last'").select("part", "doc_id", "node", "text").join(nexts, "part").join(firsts, "next_part")
+             .select("doc_id", "node", "text", "following").mapInArrow(join_edges, _COMPARED))
+    compared = found.where("edge is null").select(names).unionByName(edges)
+    texts = written(compared.groupBy("node").agg(F.min("doc_id").alias("first"), F.first("fingerprint").alias("fingerprint")), "fingerprinted_texts")
+    linked = near_copy_groups(texts, docs).hint("merge")
+    named = written(texts.select("node", "first").join(linked, "node", "left").withColumn("component", F.coalesce("component", "node")), "named_texts")
+    smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
+    groups = named.join(smallest.hint("merge"), "component").select("node", "component_id")
+    shown = [F.lower(F.hex(c)).alias(c) if c in ("edited_sha256", "fingerprint", "edited_fingerprint") else c for c in names if c != "node"]
+    return compared.join(groups.hint("merge"), "node").select(*shown, "component_id")
+
+
+def near_copy_groups(texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of every text that has a near copy.
+
+    ``texts`` has one row per different text of ``docs``, with ``node`` and
+    ``fingerprint``. Joins merge, as these tables grow with the texts.
+    """
+    starts = F.sequence(F.lit(0), F.lit(FUNCTIONS - 1), F.lit(BAND))
+    keys = F.transform(starts, lambda k: F.xxhash64(k, F.substring(F.col("fingerprint"), k + 1, F.lit(BAND))))
+    same = Window.partitionBy("band")
+    cells = written(texts.select("node", F.explode(keys).alias("band"))
+                    .select("node", "band", F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high"))
+                    .where("low <> high").select("node", "band"), "shared_bands")
+    slot = F.pmod("node", F.lit(SLOTS)).alias("slot")
+    # Most texts share no band; a table of bounded size keeps them out of the shuffle.
+    held = (docs.select(_node(), F.coalesce("text", F.lit("")).alias("text")).withColumn("slot", slot)
+            .join(F.broadcast(cells.select(slot).distinct()), "slot", "left_semi").select("node", "text"))
+    held = written(held.join(cells.select("node").distinct().hint("merge"), "node", "left_semi").dropDuplicates(["node"]), "shared_texts")
+    labels, links, turn = docs.sparkSession.createDataFrame([], "node bigint, component bigint"), None, 0
+
+    def named() -> DataFrame:
+        return written(cells.join(labels.hint("merge"), "node", "left")
+                       .select("node", "band", F.coalesce("component", "node").alias("label")), "named_bands")
+
+    while True:
+        current = named()
+        pivots = (current.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"),
+                                              F.min_by(F.struct("node", "label"), F.xxhash64("node", F.lit(turn))).alias("pivot"))
+                  .where("low <> high").select("band", "pivot"))
+        # One comparison per text and round, with the pivot that it meets in most bands.
+        tried = written(current.join(pivots.hint("merge"), "band").where("label <> pivot.label")
+                        .groupBy(F.col("node").alias("a")).agg(F.mode("pivot.node").alias("b")), "pivot_pairs")
+        found = written(_confirmed(tried, held).select("a", "b"), "pivot_links")
+        new = found.count()
+        links = found if links is None else links.unionByName(found)
+        if new:
+            labels = connected_components(links)
+        if 10 * new <= tried.count():  # most of what is left isn't similar: compare it pair by pair
+            break
+        turn += 1
+    current = named()
+    usual = (current.groupBy("band", "label").agg(F.count(F.lit(1)).alias("rows"))
+             .groupBy("band").agg(F.max_by("label", F.struct("rows", "label")).alias("usual"), F.count(F.lit(1)).alias("labels"))
+             .where("labels > 1").select("band", "usual"))
+    # Texts of a band's most frequent label are connected already and never meet each other.
+    parts = F.transform(starts, lambda k: F.conv(F.hex(F.substring(F.col("fingerprint"), k + 1, F.lit(BAND))), 16, 10).cast("bigint"))
+    current = current.join(texts.select("node", parts.alias("parts")).hint("merge"), "node")
+    others = (current.join(usual.hint("merge"), "band").where("label <> usual")
+              .select("band", F.col("node").alias("x"), F.col("label").alias("own"), F.col("parts").alias("own_parts")))
+    rest = (others.join(current.hint("merge"), "band").where((F.col("label") != F.col("own")) & (_equal_values("parts", "own_parts") >= LEAST_EQUAL))
+            .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct())
+    return connected_components(links.unionByName(_confirmed(rest, held).select("a", "b")))
+
+
+def _equal_values(a: str, b: str) -> Column:
+    """How many bytes agree in two arrays of ``BAND`` bytes a number."""
+
+    def different(x: Column, y: Column) -> Column:
+        bits = x.bitwiseXOR(y)
+        for step in (4, 2, 1):  # the lowest bit of each byte tells in the end whether any was set
+            bits = bits.bitwiseOR(F.shiftright(bits, step))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x01010101)))
+
+    return F.aggregate(F.zip_with(a, b, different), F.lit(FUNCTIONS), lambda left, n: left - n)
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` of nodes in ``texts`` whose shingles overlap by ``SIMILAR`` or more, and their ``similarity``."""
+
+    def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece, _ in text_slices(batch, "text_a"):
+                for pairs, texts_b in text_slices(piece, "text_b"):
+                    both = []
+                    for side in (pairs.column("text_a"), texts_b):
+                        shingles, offsets = _shingles(side)
+                        both.append([set(s.tolist()) for s in np.split(shingles, offsets[1:-1])])
+                    share = [len(x & y) / len(x | y) for x, y in zip(*both)]
+                    yield pa.RecordBatch.from_arrays([pairs.column(0), pairs.column(1), pa.array(share, pa.float64())], ["a", "b", "similarity"])
+
+    first, second = (texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")).hint("merge") for c in "ab")
+    return (pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b")
+            .mapInArrow(overlap, "a bigint, b bigint, similarity double").where(F.col("similarity") >= SIMILAR))
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -152,18 +257,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
                 keys = (found << np.arange(0, 8 * BAND, 8)).sum(axis=2) | np.arange(FUNCTIONS // BAND) << 8 * BAND
                 yield pa.RecordBatch.from_arrays([pa.array(np.repeat(piece.column(0).to_numpy(), keys.shape[1])), pa.array(keys.ravel())], ["doc_id", "band"])
 
-    def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            both = []
-            for column in (2, 3):
-                shingles, offsets = _shingles(batch.column(column))
-                both.append([set(s.tolist()) for s in np.split(shingles, offsets[1:-1])])
-            share = [len(x & y) / len(x | y) for x, y in zip(*both)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(share, pa.float64())], ["a", "b", "similarity"])
-
     keys = written(distinct.select("doc_id", "text").mapInArrow(bands, "doc_id bigint, band bigint"), "bands")
     pairs = (keys.withColumnRenamed("doc_id", "a").join(keys.withColumnRenamed("doc_id", "b"), "band")
              .where("a < b").select("a", "b").distinct())
-    first, second = (distinct.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
-    return (pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b")
-            .mapInArrow(overlap, "a bigint, b bigint, similarity double").where(F.col("similarity") >= SIMILAR))
+    return _confirmed(pairs, distinct.withColumnRenamed("doc_id", "node"))

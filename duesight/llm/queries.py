@@ -93,7 +93,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of each document and of an edited version, with their likeness."""
+    """Fingerprints of each document and of an edited version, with their likeness, and its group of near copies."""
     return fingerprints.compare_with_edits(_documents(spark, data_dir))
 
 
