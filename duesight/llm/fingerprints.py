@@ -6,7 +6,8 @@ Texts that share a part J of their shingles agree in about that part of the valu
 
 Near copies meet where a band of their fingerprints agrees, and their shingles are
 then compared. A text with many versions is compared with few of them: the rest
-are near copies through the ones found, and only pairs not yet connected are left.
+are near copies through the ones found. Of the pairs not yet connected, only those
+with close longer fingerprints are compared.
 """
 
 from __future__ import annotations
@@ -31,10 +32,18 @@ BAND = 4
 SIMILAR = 0.8
 #: Values that the fingerprints of two near copies share at least; fewer have a chance of about 0.0002.
 LEAST_EQUAL = 39
+#: Texts of a band that all its others are compared with in a round.
+PIVOTS = 4
 #: Bound on the table that tells which texts may share a band before they are shuffled.
 SLOTS = 1 << 22
 
+#: Functions of the longer fingerprints, which tell close texts from near copies.
+FINE_FUNCTIONS = 512
+#: Values that the longer fingerprints of two near copies share at least; fewer have a chance of about 0.0002.
+FINE_LEAST_EQUAL = 377
+
 _FACTORS, _SHIFTS = seeds(FUNCTIONS, 20), seeds(FUNCTIONS, 21)
+_FINE = seeds(FINE_FUNCTIONS, 22), seeds(FINE_FUNCTIONS, 23)
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,12 +66,12 @@ def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(runs, offsets[short], whole), offsets + np.cumsum(added)
 
 
-def signatures(texts: pa.Array) -> np.ndarray:
-    """The fingerprints of some null-free texts: texts x FUNCTIONS bytes."""
+def signatures(texts: pa.Array, factors: np.ndarray = _FACTORS, shifts: np.ndarray = _SHIFTS) -> np.ndarray:
+    """The fingerprints of some null-free texts: a row of bytes a text, one byte for each function."""
     shingles, offsets = _shingles(texts)
-    out = np.empty((len(texts), FUNCTIONS), np.uint8)
-    for k in range(FUNCTIONS if len(texts) else 0):
-        least = np.minimum.reduceat(shingles * _FACTORS[k] + _SHIFTS[k], offsets[:-1])
+    out = np.empty((len(texts), len(factors)), np.uint8)
+    for k in range(len(factors) if len(texts) else 0):
+        least = np.minimum.reduceat(shingles * factors[k] + shifts[k], offsets[:-1])
         # The top bits order the values; the ones below them tell shingles apart.
         out[:, k] = (least * _FACTORS[0]) >> np.uint64(56)
     return out
@@ -163,10 +172,9 @@ def near_copy_groups(texts: DataFrame, docs: DataFrame) -> DataFrame:
     """
     starts = F.sequence(F.lit(0), F.lit(FUNCTIONS - 1), F.lit(BAND))
     keys = F.transform(starts, lambda k: F.xxhash64(k, F.substring(F.col("fingerprint"), k + 1, F.lit(BAND))))
-    same = Window.partitionBy("band")
-    cells = written(texts.select("node", F.explode(keys).alias("band"))
-                    .select("node", "band", F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high"))
-                    .where("low <> high").select("node", "band"), "shared_bands")
+    rows = F.count(F.lit(1)).over(Window.partitionBy("band"))
+    cells = written(texts.select("node", F.posexplode(keys).alias("k", "band")).select("node", "k", "band", rows.alias("rows")).where("rows > 1")
+                    .select("node", "k", "band", F.sum("rows").over(Window.partitionBy("node")).alias("met")), "shared_bands")
     slot = F.pmod("node", F.lit(SLOTS)).alias("slot")
     # Most texts share no band; a table of bounded size keeps them out of the shuffle.
     held = (docs.select(_node(), F.coalesce("text", F.lit("")).alias("text")).withColumn("slot", slot)
@@ -176,16 +184,22 @@ def near_copy_groups(texts: DataFrame, docs: DataFrame) -> DataFrame:
 
     def named() -> DataFrame:
         return written(cells.join(labels.hint("merge"), "node", "left")
-                       .select("node", "band", F.coalesce("component", "node").alias("label")), "named_bands")
+                       .select("node", "k", "band", "met", F.coalesce("component", "node").alias("label")), "named_bands")
 
+    parts = F.transform(starts, lambda k: F.conv(F.hex(F.substring(F.col("fingerprint"), k + 1, F.lit(BAND))), 16, 10).cast("bigint"))
+    whole = written(texts.join(cells.select("node").distinct().hint("merge"), "node", "left_semi").select("node", parts.alias("parts")), "whole_fingerprints")
     while True:
-        current = named()
-        pivots = (current.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                                              F.min_by(F.struct("node", "label"), F.xxhash64("node", F.lit(turn))).alias("pivot"))
-                  .where("low <> high").select("band", "pivot"))
-        # One comparison per text and round, with the pivot that it meets in most bands.
-        tried = written(current.join(pivots.hint("merge"), "band").where("label <> pivot.label")
-                        .groupBy(F.col("node").alias("a")).agg(F.mode("pivot.node").alias("b")), "pivot_pairs")
+        current = named().join(whole.hint("merge"), "node")
+        # The original of many versions shares bands with most of them. Every other round is random.
+        chance = F.xxhash64("node", F.lit(turn))
+        order = F.struct((F.col("met") * (turn % 2 - 1)).alias("met"), chance.alias("chance"))
+        pivots = (current.groupBy("band", F.pmod(chance, F.lit(PIVOTS)).alias("share"))
+                  .agg(F.min_by(F.struct("node", "label", "parts"), order).alias("pivot")).select("band", "pivot.*"))
+        # One comparison per text and round, with the pivot whose fingerprint is closest.
+        equal = _equal_values("x.parts", "y.parts")
+        tried = written(current.alias("x").join(pivots.alias("y").hint("merge"), "band")
+                        .where((F.col("x.label") != F.col("y.label")) & (equal >= LEAST_EQUAL))
+                        .groupBy(F.col("x.node").alias("a")).agg(F.max_by("y.node", F.struct(equal, "y.node")).alias("b")), "pivot_pairs")
         found = written(_confirmed(tried, held).select("a", "b"), "pivot_links")
         new = found.count()
         links = found if links is None else links.unionByName(found)
@@ -198,26 +212,38 @@ def near_copy_groups(texts: DataFrame, docs: DataFrame) -> DataFrame:
     usual = (current.groupBy("band", "label").agg(F.count(F.lit(1)).alias("rows"))
              .groupBy("band").agg(F.max_by("label", F.struct("rows", "label")).alias("usual"), F.count(F.lit(1)).alias("labels"))
              .where("labels > 1").select("band", "usual"))
+    mixed = written(current.join(usual.hint("merge"), "band").select("node", "k", "band", "label", (F.col("label") == F.col("usual")).alias("usual")), "mixed_bands")
+    fine = written(held.join(mixed.select("node").distinct().hint("merge"), "node", "left_semi")
+                   .mapInArrow(_fine_fingerprints, "node bigint, fine array<bigint>"), "fine_fingerprints")
+    sides = mixed.join(whole.hint("merge"), "node").join(fine.hint("merge"), "node")
     # Texts of a band's most frequent label are connected already and never meet each other.
-    parts = F.transform(starts, lambda k: F.conv(F.hex(F.substring(F.col("fingerprint"), k + 1, F.lit(BAND))), 16, 10).cast("bigint"))
-    current = current.join(texts.select("node", parts.alias("parts")).hint("merge"), "node")
-    others = (current.join(usual.hint("merge"), "band").where("label <> usual")
-              .select("band", F.col("node").alias("x"), F.col("label").alias("own"), F.col("parts").alias("own_parts")))
-    rest = (others.join(current.hint("merge"), "band").where((F.col("label") != F.col("own")) & (_equal_values("parts", "own_parts") >= LEAST_EQUAL))
-            .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct())
+    # Two texts are paired in the first band that they share, if both fingerprints are close.
+    first = F.array_position(F.zip_with("x.parts", "y.parts", lambda own, other: own == other), True) - 1
+    rest = (sides.where("not usual").alias("x").join(sides.alias("y").hint("merge"), "band")
+            .where((F.col("x.label") != F.col("y.label")) & (F.col("y.usual") | (F.col("x.node") < F.col("y.node"))) & (first == F.col("x.k"))
+                   & (_equal_values("x.parts", "y.parts") >= LEAST_EQUAL) & (_equal_values("x.fine", "y.fine", FINE_FUNCTIONS) >= FINE_LEAST_EQUAL))
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")))
     return connected_components(links.unionByName(_confirmed(rest, held).select("a", "b")))
 
 
-def _equal_values(a: str, b: str) -> Column:
-    """How many bytes agree in two arrays of ``BAND`` bytes a number."""
+def _fine_fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``node`` and the longer fingerprint of texts, eight bytes a number."""
+    for batch in batches:
+        for piece, texts in text_slices(batch):
+            numbers = signatures(texts, *_FINE).view(np.int64)
+            yield pa.RecordBatch.from_arrays([piece.column("node"), pa.array(list(numbers), pa.list_(pa.int64()))], ["node", "fine"])
+
+
+def _equal_values(a: str, b: str, values: int = FUNCTIONS) -> Column:
+    """How many of ``values`` bytes agree in two arrays of up to eight bytes a number."""
 
     def different(x: Column, y: Column) -> Column:
         bits = x.bitwiseXOR(y)
         for step in (4, 2, 1):  # the lowest bit of each byte tells in the end whether any was set
             bits = bits.bitwiseOR(F.shiftright(bits, step))
-        return F.bit_count(bits.bitwiseAND(F.lit(0x01010101)))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
 
-    return F.aggregate(F.zip_with(a, b, different), F.lit(FUNCTIONS), lambda left, n: left - n)
+    return F.aggregate(F.zip_with(a, b, different), F.lit(values), lambda left, n: left - n)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
